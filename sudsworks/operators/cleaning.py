@@ -73,13 +73,14 @@ def payment_domain(payment: Column, payments: Iterable[str]) -> Column:
 
 
 def type_receipt_lines(lines: DataFrame, payments: Iterable[str] = DEFAULT_PAYMENTS,
-                       exact_counts: bool = False) -> DataFrame:
+                       exact_counts: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Type one raw line per receipt into the clean receipt layout.
 
     Times and money are parsed strictly: an unreadable value, or a payment type
     outside ``payments``, fails the job that computes that column.
     With ``exact_counts`` the item counts sum every whole ``<n> x <label>``
-    instead of the single digit the shop's own reports use.
+    instead of the single digit the shop's own reports use. ``extra`` raw
+    columns are passed through after the clean ones.
     """
     desc = F.col("description")
     counts = item_count_columns(desc, exact_counts=exact_counts)
@@ -97,14 +98,16 @@ def type_receipt_lines(lines: DataFrame, payments: Iterable[str] = DEFAULT_PAYME
         "status",
         "store_id",
         *[c.alias(n) for n, c in counts.items()],
+        *extra,
     )
     n = {k: F.col(k) for k in counts}
     return typed.select(
-        *[F.col(c) for c in typed.columns],
+        *[F.col(c) for c in typed.columns if c not in extra],
         desc.contains("TITAN").alias("is_titan"),
         ((n["n_wash"] > 0) & (n["n_dry"] > 0) & (n["n_fold"] > 0) & (n["n_detergent"] > 0)
          & (n["n_fabcon"] > 0)).alias("is_full_load"),
         ((n["n_bleach"] > 0) | (n["n_detergent"] > 1) | (n["n_fabcon"] > 1)).alias("has_extra"),
+        *extra,
     )
 
 
@@ -141,7 +144,7 @@ def receipt_domain_violations(raw: DataFrame, payments: Iterable[str] = DEFAULT_
     )
 
 
-def clean_customers(raw: DataFrame, normalize_names: bool = True) -> DataFrame:
+def clean_customers(raw: DataFrame, normalize_names: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Customer snapshots -> one row per ``customer_id`` from the latest snapshot file.
 
     The id becomes text; the name is title-cased (unless ``normalize_names`` is
@@ -158,6 +161,7 @@ def clean_customers(raw: DataFrame, normalize_names: bool = True) -> DataFrame:
         "email",
         "phone",
         "address",
+        *extra,
     )
 
 
@@ -176,12 +180,12 @@ LENIENT_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "d-MMM-yyyy")
 
 def _lenient_date(text: Column) -> Column:
     # Month abbreviations are matched in any case: "7-apr-2025" and "7-APR-2025" read as April.
-    tries = [F.try_to_date(text, F.lit(f)) for f in LENIENT_DATE_FORMATS[:2]]
+    tries = [F.try_to_date(text, f) for f in LENIENT_DATE_FORMATS[:2]]
     mon = F.regexp_extract(text, r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$", 2)
     fixed = F.concat(F.upper(F.left(mon, F.lit(1))), F.lower(F.substr(mon, F.lit(2))))
     rebuilt = F.concat_ws(
         "-", F.regexp_extract(text, r"^(\d{1,2})-", 1), fixed, F.regexp_extract(text, r"-(\d{4})$", 1))
-    tries.append(F.when(mon != "", F.try_to_date(rebuilt, F.lit(LENIENT_DATE_FORMATS[2]))))
+    tries.append(F.when(mon != "", F.try_to_date(rebuilt, LENIENT_DATE_FORMATS[2])))
     return F.coalesce(*tries)
 
 
@@ -213,7 +217,7 @@ def type_expenses(raw: DataFrame) -> DataFrame:
     Dates must read as M/D/YYYY, quantities as integers and costs as plain
     numbers (no thousands separator). NULLs stay NULL.
     """
-    date = F.try_to_date(F.col("date_text"), F.lit("M/d/yyyy"))
+    date = F.try_to_date(F.col("date_text"), "M/d/yyyy")
     date_ok = F.col("date_text").isNull() | (
         date.isNotNull() & F.col("date_text").rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"))
     qty = F.col("quantity").try_cast("int")
@@ -221,7 +225,10 @@ def type_expenses(raw: DataFrame) -> DataFrame:
     cost = F.col("total_cost").try_cast("decimal(18,2)")
     cost_ok = F.col("total_cost").isNull() | (
         cost.isNotNull() & F.col("total_cost").rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"))
-    return raw.select(
+    # the row check sits in a filter as well, so even a job that needs no typed
+    # column (a row count, say) fails on a bad line
+    checked = raw.filter(fail_unless(date_ok & qty_ok & cost_ok, F.lit(True), "unreadable expense value"))
+    return checked.select(
         fail_unless(date_ok, date, "unreadable expense date").alias("date"),
         F.col("item").alias("item_name"),
         "note",

@@ -26,6 +26,17 @@ def warehouse_root(spark: SparkSession, root: str | None = None) -> str:
     return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+def shared_scratch(spark: SparkSession) -> str:
+    """The shared folder for job state: the session's checkpoint folder, else the warehouse."""
+    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (ckpt or f"{warehouse_root(spark)}/_state").rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, prefix: str) -> str:
+    """A fresh folder for one run's state under the shared scratch folder."""
+    return f"{shared_scratch(spark)}/{prefix}-{_new_version()}"
+
+
 def _new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
