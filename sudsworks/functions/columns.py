@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # The POS writes times like "3/7/25 9:05 PM". "h:m" also accepts a one-digit minute.
 POS_TIME_FORMAT = "M/d/yy h:m a"
@@ -65,7 +66,7 @@ def title_case(name: Column) -> Column:
     return F.array_join(capped, "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
