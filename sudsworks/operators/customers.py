@@ -85,7 +85,7 @@ def returning_customer_count(receipts: DataFrame, threshold: float = 100, min_co
 
 def global_retention(n_returning: DataFrame, n_customers: DataFrame) -> DataFrame:
     """Returning customers over customers; churn is one minus that. Both one-row inputs."""
-    both = n_returning.crossJoin(n_customers)
+    both = n_returning.select("n_returning", n_customers.scalar().alias("n_customers"))
     rate = F.try_divide(F.col("n_returning").cast("double"),
                         F.when(F.col("n_customers") != 0, F.col("n_customers").cast("double")))
     return both.select(rate.alias("retention_rate"), (F.lit(1.0) - rate).alias("churn_rate"))

@@ -64,7 +64,7 @@ def lifetime_net(receipts: DataFrame, expenses: DataFrame) -> DataFrame:
     """Total revenue, total cost and their difference over all rows."""
     rev = receipts.agg(sum_or_zero(F.col("gross_sales"), TOTAL).alias("total_revenue"))
     cost = expenses.agg(sum_or_zero(F.col("total_cost"), TOTAL).alias("total_cost"))
-    return rev.crossJoin(cost).select(
+    return rev.select("total_revenue", cost.scalar().alias("total_cost")).select(
         "total_revenue", "total_cost", (F.col("total_revenue") - F.col("total_cost")).cast(TOTAL).alias("net"))
 
 

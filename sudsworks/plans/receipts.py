@@ -100,7 +100,7 @@ def overview_counts(spark: SparkSession, data_dir: str, as_of=None, opened=reven
         F.count(F.lit(1)).alias("n_receipts"), F.max(F.to_date("timestamp")).alias("_last_day"))
     customers = clean_customers(spark, data_dir).agg(F.count(F.lit(1)).alias("n_customers"))
     today = F.lit(as_of).cast("date") if as_of is not None else F.col("_last_day")
-    return counts.crossJoin(customers).select(
+    return counts.select("*", customers.scalar().alias("n_customers")).select(
         F.datediff(today, F.lit(opened).cast("date")).cast("int").alias("days_open"),
         F.col("n_customers").cast("bigint"),
         F.col("n_receipts").cast("bigint"),
