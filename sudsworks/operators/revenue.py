@@ -69,16 +69,6 @@ def search_transactions(receipts: DataFrame, names: Sequence[str] = (), start=No
     ).orderBy(F.col("timestamp").desc_nulls_first(), "receipt_id")
 
 
-def _newest_first(left: Column, right: Column) -> Column:
-    return (
-        F.when(left["t"] > right["t"], F.lit(-1))
-        .when(left["t"] < right["t"], F.lit(1))
-        .when(left["r"] < right["r"], F.lit(-1))
-        .when(left["r"] > right["r"], F.lit(1))
-        .otherwise(F.lit(0))
-    )
-
-
 def daily_summary(receipts: DataFrame, start=OPENING_DAY, end=None, by: Sequence[str] = ()) -> DataFrame:
     """Per trading day in ``[start, end)``, newest day first.
 
@@ -89,27 +79,28 @@ def daily_summary(receipts: DataFrame, start=OPENING_DAY, end=None, by: Sequence
     """
     df = filter_by_date(receipts, start, end)
     keys = [*by, F.to_date("timestamp").alias("day")]
-    visits = F.array_sort(
-        F.collect_list(F.struct(F.col("timestamp").alias("t"), F.col("receipt_id").alias("r"))),
-        _newest_first,
-    )
+    # newest first, ties by receipt id: sort ascending on (-time, id) with the built-in struct order
+    newest_first = F.sort_array(F.collect_list(F.struct(
+        (-F.unix_micros(F.col("timestamp").cast("timestamp"))).alias("k"),
+        F.col("receipt_id").alias("r"),
+        F.col("timestamp").alias("t"),
+    )))
     out = df.groupBy(*keys).agg(
         F.sum("gross_sales").cast(TOTAL).alias("total_gross"),
-        count_distinct_with_null(F.col("customer_name")).alias("unique_customers"),
-        F.transform(
-            F.sort_array(F.collect_set(F.struct(F.col("customer_name").alias("n")))), lambda s: s["n"]
-        ).alias("customers"),
+        # a struct keeps the walk-ins' NULL name as one member of the set
+        F.sort_array(F.collect_set(F.struct(F.col("customer_name").alias("n")))).alias("_names"),
         F.count_if(F.col("is_full_load")).cast("bigint").alias("full_loads"),
         F.count_if(F.col("is_titan")).cast("bigint").alias("titan_runs"),
         F.timestamp_diff("SECOND", F.min("timestamp"), F.max("timestamp")).cast("bigint").alias("hours_with_customer"),
         sum_or_zero(F.col("n_detergent"), "bigint").alias("n_detergent"),
         sum_or_zero(F.col("n_fabcon"), "bigint").alias("n_fabcon"),
         sum_or_zero(F.col("n_bleach"), "bigint").alias("n_bleach"),
-        visits.alias("_visits"),
+        newest_first.alias("_visits"),
     )
     return out.select(
         *by,
-        "day", "total_gross", "unique_customers", "customers", "full_loads", "titan_runs",
+        "day", "total_gross", F.size("_names").cast("bigint").alias("unique_customers"),
+        F.transform("_names", lambda s: s["n"]).alias("customers"), "full_loads", "titan_runs",
         "hours_with_customer", "n_detergent", "n_fabcon", "n_bleach",
         F.transform("_visits", lambda v: v["t"]).alias("visits"),
         F.transform("_visits", lambda v: v["r"]).alias("receipts"),
