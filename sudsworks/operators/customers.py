@@ -255,3 +255,23 @@ def customer_geography(latest_exports: DataFrame) -> DataFrame:
 def customer_roster(customers: DataFrame) -> DataFrame:
     """Customer names in ascending code-point order, NULL first; namesakes repeat."""
     return customers.select("customer_name").orderBy(F.col("customer_name").asc_nulls_first())
+
+
+def visit_intervals(receipts: DataFrame) -> DataFrame:
+    """Per named customer: visit days and the days between consecutive visit days.
+
+    Receipts are first reduced to distinct ``(name, day)`` pairs, so the window
+    by name holds at most one row per trading day, whatever the customer's volume.
+    Customers with one visit day have NULL gaps.
+    """
+    days = receipts.filter(F.col("customer_name").isNotNull()).select(
+        "customer_name", F.to_date("timestamp").alias("day")).distinct()
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_name").orderBy("day")))
+    gaps = days.select("customer_name", "day", gap.alias("gap"))
+    return gaps.groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("visit_days"),
+        F.avg(F.col("gap").cast("double")).alias("mean_gap_days"),
+        F.median(F.col("gap").cast("double")).alias("median_gap_days"),
+        F.max("gap").cast("int").alias("max_gap_days"),
+        F.max("day").alias("last_visit_day"),
+    )

@@ -124,3 +124,8 @@ def customer_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer names on clean receipts, walk-ins (NULL) included."""
     return clean_receipts(spark, data_dir).select("customer_name").distinct()
+
+
+def visit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between each named customer's visits: count, mean, median and longest gap."""
+    return ops.visit_intervals(clean_receipts(spark, data_dir))
