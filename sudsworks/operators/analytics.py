@@ -25,12 +25,14 @@ TOTAL = "decimal(28,2)"
 
 # ---------------------------------------------------------------- approximations
 
-def approx_monthly_unique_customers(receipts: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_monthly_unique_customers(receipts: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct customer names per month, estimated with HyperLogLog++.
 
     Walk-ins count as one. Months whose estimate is under ``exact_below`` are
-    counted exactly in a second, small pass, so small months are never off; a
-    relative standard deviation of 1% keeps large months well within 5%.
+    counted exactly in a second, small pass, so months under 100 names are
+    never off (their estimate cannot reach 200 at a 1% standard error); a
+    relative standard deviation of 1% keeps large months well within 5%. When
+    no month is small, adaptive execution skips the second pass's scan.
     """
     name = F.col("customer_name")
     month = month_of(F.col("timestamp")).alias("month")
