@@ -268,6 +268,7 @@ def test_order_pricing(spark):
     pos = {r.name: r.position for r in lines.filter("order_id = 2").collect()}
     assert pos == {"TITAN Wash": 1, "TITAN Dry": 2, "Extra TITAN Dry": 3, "Ariel Detergent": 4,
                    "Zonrox Colorsafe Bleach": 6, "Hand Wash": 7}
-    q = orders.order_quantities(lines).filter("order_id = 2").first().quantities
-    assert list(q.items()) == [("TITAN Wash", 1), ("TITAN Dry", 1), ("Extra TITAN Dry", 1), ("Ariel Detergent", 2),
-                               ("Zonrox Colorsafe Bleach", 1), ("Hand Wash", 1)]
+    q = orders.order_quantities(lines).filter("order_id = 2").select(
+        F.map_keys("quantities").alias("k"), F.map_values("quantities").alias("v")).first()
+    assert list(zip(q.k, q.v)) == [("TITAN Wash", 1), ("TITAN Dry", 1), ("Extra TITAN Dry", 1), ("Ariel Detergent", 2),
+                                   ("Zonrox Colorsafe Bleach", 1), ("Hand Wash", 1)]
