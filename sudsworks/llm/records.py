@@ -1,8 +1,8 @@
 """Token ids in files of length-delimited binary records, with an offset index beside each file.
 
 A data file (`.rec`) is a sequence of records: the payload's length (unsigned 64-bit), that field's
-masked checksum (32-bit), the payload (token ids, unsigned 32-bit each), and the payload's masked
-checksum. All numbers are little-endian. A checksum is CRC-32, rotated right by 15 bits, plus a constant,
+masked checksum (32-bit), the payload (token ids, unsigned, of 16 bits each if the vocabulary allows it
+and else of 32), and the payload's masked checksum. All numbers are little-endian. A checksum is CRC-32, rotated right by 15 bits, plus a constant,
 so that checksums of data that hold checksums stay useful. The index (`.idx`) has for each record the
 key, the byte offset and the number of ids, 8 bytes each: a reader can shuffle the index and seek.
 """
@@ -60,7 +60,8 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer: str, end_id: in
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context, encode, end = TaskContext.get(), encoder(tokenizer).encode, struct.pack("<I", end_id)
+        context, words, end = TaskContext.get(), encoder(tokenizer), struct.pack("<I", end_id)
+        width = "<u2" if max(words.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
@@ -72,9 +73,9 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer: str, end_id: in
             batch = first
             while batch is not None:
                 for k, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    record = frame(encode(t.as_py()) + end)
+                    ids = np.frombuffer(words.encode(t.as_py()) + end, "<u4").astype(width)
+                    record, n = frame(ids.tobytes()), len(ids)
                     out.write(record)
-                    n = (len(record) - 16) // 4
                     index.append((NO_KEY if k is None else k, offset, n))
                     offset, total = offset + len(record), total + n
                 batch = next(batches, None)
@@ -87,7 +88,10 @@ def write_records(df: DataFrame, key: str, text: str, tokenizer: str, end_id: in
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """Every record of the listed files: `key`, `start` (ids in all records before it) and `ids` (binary), checksums verified."""
+    """Every record of the listed files: `key`, `start` (ids in all records before it) and `ids` (binary, 32 bits each), checksums verified."""
+
+    def whole(payload: bytes, n: int) -> bytes:
+        return np.frombuffer(payload, f"<u{len(payload) // n}").astype("<u4").tobytes()
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
@@ -99,7 +103,7 @@ def read_records(files: DataFrame) -> DataFrame:
                 for i in range(0, len(index), 500):
                     part = index[i : i + 500]
                     keys = pa.array(part["key"], mask=part["key"] == NO_KEY)
-                    payloads = pa.array([read_record(file, int(o)) for o in part["offset"]], pa.binary())
+                    payloads = pa.array([whole(read_record(file, int(r["offset"])), int(r["ids"])) for r in part], pa.binary())
                     yield pa.RecordBatch.from_arrays([keys, pa.array(starts[i : i + 500]), payloads], ["key", "start", "ids"])
 
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))  # one row for each file
