@@ -3,6 +3,9 @@
 The runs of words of all items are hashed into a set that goes to every task inside the plan. Each
 document's runs are hashed the same way and looked up, and a hit counts only if its words are those of an item's run.
 All of it is array functions on one row at a time; documents are not exploded into words.
+
+Most documents are done sooner: a run of ten words holds three words that start at a multiple of eight, so if
+no such three words of a document occur in any item, none of its runs does.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from sudsworks.llm.common import free_name, read, stored
 
 RUN = 10
+#: Words looked up at regular distances before all runs of a document are hashed.
+PROBE = 3
 #: Runs in one set. More runs make further sets, which all take part.
 SET_SIZE = 50_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,9 +46,24 @@ def run_hashes(hashes: str, length: int) -> str:
 
 
 def _with_words(df: DataFrame, text: str) -> DataFrame:
-    """The row as `_row`, and beside it its words and their hashes."""
-    own = df.select(F.struct(*[df[c] for c in df.columns]).alias("_row"), words(df[text]).alias("_words"))
-    return own.withColumn("_hashes", F.expr("transform(_words, w -> xxhash64(w))"))
+    """The row as `_row`, and beside it its words."""
+    return df.select(F.struct(*[df[c] for c in df.columns]).alias("_row"), words(df[text]).alias("_words"))
+
+
+def _probe(length: int) -> int:
+    return min(PROBE, length)
+
+
+def _probe_hash(array: str, at: str, length: int) -> str:
+    return f"xxhash64({', '.join(f'{array}[{at} + {i}]' for i in range(_probe(length)))})"
+
+
+def _may_hold(runs: DataFrame, length: int) -> str:
+    """SQL that is false only for documents without any run of `length` words."""
+    probes = runs.where(F.col("len") == length).select(F.split("run", " ").alias("w")).select(F.explode(F.expr(f"transform(sequence(0, size(w) - {_probe(length)}), i -> {_probe_hash('w', 'i', length)})")).alias("h"))
+    known = ", ".join(f"{r.h}L" for r in probes.distinct().orderBy("h").collect())
+    places = f"sequence(0, size(_words) - {_probe(length)}, {length - _probe(length) + 1})"
+    return f"if(size(_words) >= {length}, exists({places}, i -> {_probe_hash('_words', 'i', length)} in ({known})), false)"
 
 
 def benchmark_runs(items: DataFrame) -> DataFrame:
@@ -64,7 +84,10 @@ def find_runs(docs: DataFrame, runs: DataFrame, text: str = "text", into: str =
     known = runs.select("len", "hash", "run").orderBy("len", "run").collect()
     found = []
     split = _with_words(docs, text)
-    for length in sorted({r.len for r in known}):
+    lengths = sorted({r.len for r in known})
+    maybe = " or ".join(_may_hold(runs, n) for n in lengths) or "false"
+    split = split.withColumn("_hashes", F.expr(f"if({maybe}, transform(_words, w -> xxhash64(w)), null)"))
+    for length in lengths:
         name, own = f"_runs{length}", [r for r in known if r.len == length]
         split = split.withColumn(name, F.expr(run_hashes("_hashes", length)))
         for i in range(0, len(own), SET_SIZE):
@@ -72,7 +95,7 @@ def find_runs(docs: DataFrame, runs: DataFrame, text: str = "text", into: str =
             places = f"array_compact(transform({name}, (h, i) -> if(h in ({', '.join(f'{r.hash}L' for r in part)}), i, null)))"
             hits = f"transform({places}, i -> struct(i as at, {length} as len, array_join(slice(_words, i + 1, {length}), ' ') as run))"
             found.append(f"filter({hits}, x -> x.run in ({', '.join(f"'{r.run}'" for r in part)}))")
-    hits = F.expr(f"array_sort(concat({', '.join(found)}))" if found else "cast(array() as array<struct<at: int, len: int, run: string>>)")
+    hits = F.expr(f"coalesce(array_sort(concat({', '.join(found)})), array())" if found else "cast(array() as array<struct<at: int, len: int, run: string>>)")
     kept = [F.col("_row")[c].alias(c) for c in docs.columns if c.lower() not in (into.lower(), count.lower())]
     return split.select(*kept, F.size("_words").cast("long").alias(count), hits.alias(into))
 
