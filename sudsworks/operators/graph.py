@@ -13,12 +13,12 @@ SPREAD = 8
 def spread_join(rows: DataFrame, facts: DataFrame, on: str, by: str, how: str = "inner") -> DataFrame:
     """Join `rows` to `facts` (one row for each value of `on`), with the rows of one value dealt to several tasks by `by`."""
     dealt = rows.withColumn("_at", F.pmod(F.xxhash64(by), F.lit(SPREAD)))
-    copies = facts.withColumn("_at", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_at")).withColumn("_at", F.col("_at").cast("bigint"))
+    copies = facts.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
     return dealt.join(copies, [on, "_at"], how).drop("_at")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`id` and `component` (the least id reachable) of every id in `links` (columns `a` and `b`).
+    """`id` and `component` (the least id reachable) of every id that `links` (columns `a` and `b`) join to another.
 
     Each round, every id takes the least label among its neighbours, hands that offer on to the id that
     its own label names, and then takes over the label of the id its new label names. So labels cross a chain in
@@ -32,10 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    one_way = links.select("a", "b").where("a != b")
-    edges = stored(one_way.union(one_way.select("b", "a")).distinct(), "links")
-    labels = edges.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("label"))
-    labels = stored(links.select(F.col("a").alias("id")).union(links.select("b")).distinct().join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label")), "labels-0")
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")
+    edges = stored(links.where("a != b").select(both).select("e.*").distinct(), "links")
+    labels = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("label"))
     turn = 0
     while True:
         turn += 1
