@@ -108,9 +108,9 @@ def held_out(key: Column) -> Column:
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorisationMachine:
     """A model of `labels.quality` from at most `sample` documents of each class, weighted back to the classes' true shares."""
 
-    @pandas_udf("stats array<float>, buckets array<int>, values array<float>")
+    @pandas_udf("stats binary, buckets binary, values binary")
     def described(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([describe(t) for t in texts], columns=["stats", "buckets", "values"])
+        return pd.DataFrame([[part.tobytes() for part in describe(t)] for t in texts], columns=["stats", "buckets", "values"])
 
     usable = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality").distinct()
     counts = {r.quality: r["count"] for r in usable.groupBy("quality").count().collect()}
@@ -120,7 +120,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
     rows.sort(key=lambda r: (r.doc_id, r.quality))
     y = np.array([r.quality for r in rows], np.float64)
     weight = np.array([counts[r.quality] / min(counts[r.quality], sample) for r in rows])
-    parts = [(np.array(r.d.stats, np.float32), np.array(r.d.buckets, np.int64), np.array(r.d["values"], np.float32)) for r in rows]
+    parts = [(np.frombuffer(r.d.stats, np.float32), np.frombuffer(r.d.buckets, np.int64), np.frombuffer(r.d["values"], np.float32)) for r in rows]
     return fit(parts, y, weight)
 
 
