@@ -116,6 +116,8 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_of_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """`docs` without those that hold a run of any item; columns unchanged."""
-    hits, count = free_name(docs, "hits"), free_name(docs, "n_words")
+    hits, count, row = (free_name(docs, n) for n in ("hits", "n_words", "row"))
     runs = stored(benchmark_runs(items), "benchmark-runs")
-    return find_runs(docs, runs, into=hits, count=count).where(F.size(hits) == 0).drop(hits, count)
+    # the row number keeps the filter above the search; below it, Spark would write out the search once for each use of its parts
+    found = find_runs(docs, runs, into=hits, count=count).withColumn(row, F.monotonically_increasing_id())
+    return found.where((F.size(hits) == 0) & (F.col(row) >= 0)).drop(hits, count, row)
