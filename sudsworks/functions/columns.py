@@ -36,7 +36,9 @@ def parse_pos_time(text: Column, strict: bool = True) -> Column:
     every two-digit year as 20YY, so years from 2070 on are moved back a century.
     With ``strict`` an unreadable non-null text raises; otherwise it gives NULL.
     """
-    parsed = F.try_to_timestamp(text, F.lit(POS_TIME_FORMAT)).cast("timestamp_ntz")
+    readable = F.try_to_timestamp(text, F.lit(POS_TIME_FORMAT)).isNotNull()
+    # the value itself is read without a time zone: shops' clocks show hours that a zone may skip
+    parsed = F.when(readable, F.to_timestamp_ntz(text, F.lit(POS_TIME_FORMAT)))
     fixed = F.when(F.year(parsed) >= 2070, parsed - F.expr("INTERVAL '100' YEAR")).otherwise(parsed)
     if not strict:
         return fixed

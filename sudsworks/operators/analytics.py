@@ -19,31 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sudsworks.functions import month_of, normalise_name, normalise_phone
+from sudsworks.operators.graph import connected_components, spread_join
 
 TOTAL = "decimal(28,2)"
 
 
 # ---------------------------------------------------------------- approximations
 
-def approx_monthly_unique_customers(receipts: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct customer names per month, estimated with HyperLogLog++.
+def approx_monthly_unique_customers(receipts: DataFrame) -> DataFrame:
+    """Distinct customer names per month, estimated with one theta sketch per month.
 
-    Walk-ins count as one. Months whose estimate is under ``exact_below`` are
-    counted exactly in a second, small pass, so months under 100 names are
-    never off (their estimate cannot reach 200 at a 1% standard error); a
-    relative standard deviation of 1% keeps large months well within 5%. When
-    no month is small, adaptive execution skips the second pass's scan.
+    Walk-ins count as one. The sketch keeps up to 2^14 hashed names, so months with
+    fewer names are exact and larger ones are about 1% off.
     """
-    name = F.col("customer_name")
-    month = month_of(F.col("timestamp")).alias("month")
-    est = receipts.groupBy(month).agg(
-        (F.approx_count_distinct(name, rsd) + F.max(F.when(name.isNull(), 1).otherwise(0))).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select("month")
-    # one row per small calendar month: bounded by the calendar, safe to broadcast
-    exact = receipts.withColumn("month", month_of(F.col("timestamp"))).join(F.broadcast(small), "month").groupBy(
-        "month").agg((F.count_distinct(name) + F.max(F.when(name.isNull(), 1).otherwise(0))).alias("exact"))
-    return est.join(exact, "month", "left").select(
-        "month", F.coalesce("exact", "est").cast("bigint").alias("n_customers_est")).orderBy("month")
+    walk_ins = F.max(F.when(F.col("customer_name").isNull(), 1).otherwise(0))
+    names = F.expr("theta_sketch_estimate(theta_sketch_agg(customer_name, 14))")
+    return receipts.groupBy(month_of(F.col("timestamp")).alias("month")).agg(
+        (names + walk_ins).cast("bigint").alias("n_customers_est")).orderBy("month")
 
 
 def approx_ticket_quantiles(receipts: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -59,27 +51,12 @@ def approx_ticket_quantiles(receipts: DataFrame, accuracy: int = 10000) -> DataF
 
 # ---------------------------------------------------------------- identity clusters
 
-def _cut_lineage(df: DataFrame, folder: str) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def customer_identity_clusters(customers: DataFrame, max_iterations: int = 100) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Group records linked by equal normalised name or phone, transitively.
 
-    Records and link keys form a bipartite graph; every record starts with its
-    own numeric id as label, and each round gives every key the least label of
-    its records and every record the least label of its keys, until nothing
-    changes (as many rounds as the longest chain of links). A key shared by
-    very many records is one grouped aggregate with a partial step, never a
-    list of pairs. Lineage is cut every round.
+    Every record is linked to the least id that shares its name or its phone, which
+    joins the same groups as all pairs would; see ``connected_components``.
     """
-    from sudsworks.plans.warehouse import new_run_folder
-
-    spark = customers.sparkSession
     recs = customers.select(F.col("customer_id").cast("bigint").alias("id"), "customer_name", "phone") \
         .filter(F.col("id").isNotNull())
     name_key = normalise_name(F.col("customer_name"))
@@ -88,20 +65,10 @@ def customer_identity_clusters(customers: DataFrame, max_iterations: int = 100)
         name_key.isNotNull() & (name_key != "")).unionByName(
         recs.select("id", F.concat(F.lit("p:"), phone_key).alias("key")).filter(
             phone_key.isNotNull() & (phone_key != ""))).distinct()
-    folder = new_run_folder(spark, "clusters") if not spark.sparkContext.getCheckpointDir() else ""
-    links = _cut_lineage(links, f"{folder}/links")
-    labels = _cut_lineage(recs.select("id", F.col("id").alias("label")), f"{folder}/labels-0")
-    for i in range(1, max_iterations + 1):
-        key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offered"))
-        new = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-            (F.coalesce("offered", "label") < F.col("label")).alias("changed"))
-        new = _cut_lineage(new, f"{folder}/labels-{i}")
-        changed = new.filter("changed").count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            break
+    first = links.groupBy("key").agg(F.min("id").alias("first"))
+    pairs = spread_join(links, first, "key", "id").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    labels = recs.select("id").join(connected_components(pairs), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("id").cast("string").alias("customer_id"), F.col("label").cast("string").alias("cluster_id"),

@@ -46,7 +46,7 @@ EXPENSE_TAB_COLUMNS = ("date_text", "item", "note", "category", "subcategory", "
 
 def _csv(spark: SparkSession, schema: StructType, header: bool, multi_line: bool):
     return (
-        spark.read.schema(schema)
+        spark.read.format("csv").schema(schema)
         .option("header", header)
         .option("enforceSchema", False)
         .option("escape", '"')

@@ -30,12 +30,12 @@ def test_approx_unique_customers_within_bounds(receipts):
         assert abs(est[m] - n) <= 0.05 * n
 
 
-def test_approx_unique_customers_on_large_months(receipts):
-    # with no exact pass, the sketch alone stays within 5%
-    exact = {r.month: r.n_customers for r in customers.monthly_unique_customers(receipts).collect()}
-    est = {r.month: r.n_customers_est
-           for r in analytics.approx_monthly_unique_customers(receipts, exact_below=0).collect()}
-    assert all(abs(est[m] - n) <= 0.05 * n for m, n in exact.items())
+def test_approx_unique_customers_on_large_months(spark):
+    # made-up names, more than a sketch holds, each seen twice, and walk-ins
+    names = F.when(F.col("id") > 0, F.concat(F.lit("Guest "), F.col("id") % 60_000))
+    visits = spark.range(120_000).select(names.alias("customer_name"), F.lit("2025-03-05 10:00:00").cast("timestamp_ntz").alias("timestamp"))
+    row = analytics.approx_monthly_unique_customers(visits).first()
+    assert abs(row.n_customers_est - 60_001) <= 0.05 * 60_001
 
 
 def test_ticket_quantiles_rank_error(receipts):
