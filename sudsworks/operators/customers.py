@@ -170,8 +170,7 @@ def assign_cohorts(receipts: DataFrame) -> DataFrame:
     """Named receipts tagged with their month, the customer's first month and the months between.
 
     The first month comes from an aggregate per name joined back, not a window
-    over receipts, so a customer with many receipts is not one task's work; the
-    join's hot key is split by adaptive skew handling.
+    over receipts; all receipts of one name meet in one task of the join.
     """
     named = receipts.filter(F.col("customer_name").isNotNull()).select(
         "receipt_id", "customer_name", month_of(F.col("timestamp")).alias("order_period"))
