@@ -31,10 +31,10 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "subli
 def canonical(text: Column) -> Column:
     """Words in lower case with single spaces, without copyright lines. Null is an empty text."""
     out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
+    out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in SPELLINGS.items():
-        out = F.when(F.contains(out, F.lit(other)), F.regexp_replace(out, rf"\b{other}\b", usual)).otherwise(out)
-    return out
+        out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return F.trim(out)
 
 
 def find_licences(df: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
