@@ -28,13 +28,23 @@ NOTICES = {
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "organisation": "organization", "non commercial": "noncommercial", "copyright holder": "copyright owner"}
 
 
-def canonical(text: Column) -> Column:
-    """Words in lower case with single spaces, without copyright lines. Null is an empty text."""
-    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    out = F.concat(F.lit(" "), F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def _spelled(text: Column) -> Column:
     for other, usual in SPELLINGS.items():
-        out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(out)
+        text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return text
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in lower case, words with single spaces between them; copyright lines are empty. Null is an empty text."""
+    out = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[ \t]*(?:copyright|\(c\)|©)[^\n]*$", "")
+    out = F.replace(F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    return F.split(F.trim(_spelled(F.concat(F.lit(" "), out, F.lit(" ")))), " *\n *")
+
+
+def digest_of(lines: Column) -> Column:
+    """Digest of a whole text, however it is broken into lines."""
+    words = F.array_join(F.array_remove(lines, ""), " ")
+    return F.sha2(F.trim(_spelled(F.concat(F.lit(" "), words, F.lit(" ")))), 256)
 
 
 def find_licences(df: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -42,12 +52,14 @@ def find_licences(df: DataFrame, known: DataFrame, key: str = "doc_id", text: st
 
     `known` has `licence` and `text`. Rows equal in `key` and text give one row; empty texts match nothing.
     """
-    digests = known.select("licence", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.min("licence").alias("found"))
-    texts = df.select(F.col(key).alias("id"), F.sha2(canonical(F.col(text)), 256).alias("text_sha256"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines"))
-    lines = F.transform("lines", lambda line: F.sha2(canonical(line), 256))
-    parts = texts.select("id", "text_sha256", F.explode(F.array_distinct(F.concat(F.array("text_sha256"), lines))).alias("digest"))
-    whole = F.max(F.when(F.col("digest") == F.col("text_sha256"), F.col("found")))
-    return parts.join(digests, "digest", "left").groupBy("id", "text_sha256").agg(whole.alias("licence"), F.array_sort(F.collect_set("found")).alias("licences"))
+    digests = known.select("licence", digest_of(canonical_lines(F.col("text"))).alias("digest")).where(F.col("digest") != F.sha2(F.lit(""), 256)).groupBy("digest").agg(F.min("licence").alias("found"))
+    texts = df.select(F.col(key).alias("id"), canonical_lines(F.col(text)).alias("lines")).withColumn("text_sha256", digest_of(F.col("lines")))
+    lines = F.transform(F.array_distinct("lines"), lambda line: F.sha2(line, 256))
+    parts = texts.select("id", "text_sha256", F.explode(F.array_union(F.array("text_sha256"), lines)).alias("digest"))
+    whole = F.col("digest") == F.col("text_sha256")
+    # past the join, only the whole texts and the lines that match go on
+    matched = parts.join(digests, "digest", "left").where(whole | F.col("found").isNotNull())
+    return matched.groupBy("id", "text_sha256").agg(F.max(F.when(whole, F.col("found"))).alias("licence"), F.array_sort(F.collect_set("found")).alias("licences"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

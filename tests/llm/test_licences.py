@@ -8,3 +8,11 @@ def test_canonical_texts_match(spark):
     docs = [(1, "Copyright 2020 Someone\nFREE LICENSE - use it;\nshare it"), (2, "prose\n ask   first \nmore"), (3, None), (4, ""), (5, "prose"), (5, "prose")]
     got = {r.id: (r.licence, r.licences) for r in find_licences(spark.createDataFrame(docs, "doc_id long, text string"), known).collect()}
     assert got == {1: ("A", ["A"]), 2: (None, ["B"]), 3: (None, []), 4: (None, []), 5: (None, [])}
+
+
+def test_line_breaks_and_repeats_do_not_matter(spark):
+    known = spark.createDataFrame([("A", "You may sub-license it.\nNo warranty.")], "licence string, text string")
+    docs = [(1, "you may sub\nlicence it no\n\nwarranty"), (2, "x\n" * 5000 + "You may sublicense it. No warranty."), (2, "other text"), (None, "© Someone\nYou may sublicense it. No warranty.")]
+    got = sorted((r.id or 0, r.licence, r.licences) for r in find_licences(spark.createDataFrame(docs, "doc_id long, text string"), known).collect() if r.licences)
+    assert got == [(0, "A", ["A"]), (1, "A", ["A"]), (2, None, ["A"])]
+    assert find_licences(spark.createDataFrame([], "doc_id long, text string"), known).count() == 0
