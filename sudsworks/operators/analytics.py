@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sudsworks.functions import month_of, normalise_name, normalise_phone
@@ -81,6 +81,7 @@ def rfm_table(receipts: DataFrame, as_of=None) -> DataFrame:
     """Per named customer: days since last visit, receipts and spend, as of a date."""
     named = receipts.filter(F.col("customer_name").isNotNull())
     per = named.groupBy("customer_name").agg(
+        F.min(F.to_date("timestamp")).alias("first_day"),
         F.max(F.to_date("timestamp")).alias("last_day"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("gross_sales").cast(TOTAL).alias("monetary"),
@@ -90,9 +91,12 @@ def rfm_table(receipts: DataFrame, as_of=None) -> DataFrame:
     else:
         ref = receipts.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
     return per.select("*", ref.scalar().alias("as_of")).select(
-        "customer_name", "as_of", F.datediff("as_of", "last_day").alias("recency_days"), "frequency", "monetary")
+        "customer_name", "as_of", F.datediff("as_of", "last_day").alias("recency_days"), "frequency", "monetary",
+        F.datediff("as_of", "first_day").alias("known_days"))
 
 
+# A customer is new for this many days after the first visit.
+NEW_DAYS = 90
 SEGMENTS = ("champions", "loyal", "new", "at_risk", "hibernating", "regular")
 
 
@@ -119,7 +123,7 @@ def customer_segments(receipts: DataFrame, as_of=None, accuracy: int = 10000) ->
 
     scored = rfm.select("*", bounds.select(F.struct("rb", "fb", "mb")).scalar().alias("b")).select(
         "*", F.col("b.rb").alias("rb"), F.col("b.fb").alias("fb"), F.col("b.mb").alias("mb")).select(
-        "customer_name", "as_of", "recency_days", "frequency", "monetary",
+        "customer_name", "as_of", "recency_days", "frequency", "monetary", "known_days",
         score(F.col("recency_days"), "rb", higher_is_better=False).alias("r_score"),
         score(F.col("frequency"), "fb").alias("f_score"),
         score(F.col("monetary").cast("double"), "mb").alias("m_score"),
@@ -128,7 +132,7 @@ def customer_segments(receipts: DataFrame, as_of=None, accuracy: int = 10000) ->
     segment = (
         F.when((r >= 4) & (f >= 4), "champions")
         .when(f >= 4, "loyal")
-        .when((r >= 4) & (f <= 2), "new")
+        .when((r >= 4) & (f <= 2) & (F.col("known_days") <= NEW_DAYS), "new")
         .when((r <= 2) & (f >= 3), "at_risk")
         .when((r <= 2) & (f <= 2), "hibernating")
         .otherwise("regular")
@@ -225,30 +229,36 @@ def daily_store_revenue(receipts: DataFrame) -> DataFrame:
         F.sum(F.col("gross_sales").cast("double")).alias("revenue"))
 
 
+def upcoming_holidays(holidays: DataFrame) -> DataFrame:
+    """The calendar's days, and those of the year after it for holidays that keep their date every year."""
+    days = holidays.select(F.col("holiday_date").alias("day")).distinct()
+    years = days.agg(F.count_distinct(F.year("day"))).scalar()
+    kept = days.groupBy(F.date_format("day", "MM-dd")).agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("day"))
+    return days.union(kept.filter((F.col("n") == years) & (F.col("n") > 1)).select(F.add_months("day", 12)))
+
+
 def daily_revenue_forecast(receipts: DataFrame, holidays: DataFrame, horizon_days: int = 28,
-                           weeks: int = 8, until=None) -> DataFrame:
+                           half_life_days: int = 28, until=None) -> DataFrame:
     """Forecast each store's daily revenue for the ``horizon_days`` after its last trading day.
 
-    For each store and weekday the level is the mean of its last ``weeks``
-    ordinary (non-holiday) trading days on that weekday; a holiday multiplies
-    it by the store's historical holiday-to-ordinary revenue ratio. ``until``
-    (a date) cuts the history, for back-testing.
+    For each store and weekday the level is the mean of all its ordinary
+    (non-holiday) trading days on that weekday, each weighted half as much as one
+    ``half_life_days`` later; a holiday multiplies it by the store's historical
+    holiday-to-ordinary revenue ratio. ``until`` (a date) cuts the history, for
+    back-testing.
     """
     daily = daily_store_revenue(receipts)
     if until is not None:
         daily = daily.filter(F.col("day") < F.lit(until).cast("date"))
     # the calendar has a few dates per year: bounded, so broadcast
-    hol = F.broadcast(holidays.select(F.col("holiday_date").alias("day")).distinct().withColumn("is_holiday",
-                                                                                               F.lit(True)))
+    hol = F.broadcast(upcoming_holidays(holidays).withColumn("is_holiday", F.lit(True)))
     tagged = daily.join(hol, "day", "left").select(
         "store_id", "day", "revenue", F.coalesce("is_holiday", F.lit(False)).alias("is_holiday"),
         F.weekday("day").alias("wd"))
-    from pyspark.sql import Window
-
-    recent = Window.partitionBy("store_id", "wd").orderBy(F.col("day").desc())
-    ordinary = tagged.filter(~F.col("is_holiday"))
-    level = ordinary.withColumn("k", F.row_number().over(recent)).filter(F.col("k") <= weeks).groupBy(
-        "store_id", "wd").agg(F.avg("revenue").alias("level"))
+    age = F.datediff(F.max("day").over(Window.partitionBy("store_id", "wd")), "day")
+    weighted = tagged.filter(~F.col("is_holiday")).withColumn("weight", F.pow(F.lit(0.5), age / half_life_days))
+    level = weighted.groupBy("store_id", "wd").agg(
+        (F.sum(F.col("revenue") * F.col("weight")) / F.sum("weight")).alias("level"))
     ratio = tagged.groupBy("store_id").agg(
         F.coalesce(F.try_divide(F.avg(F.when(F.col("is_holiday"), F.col("revenue"))),
                                 F.avg(F.when(~F.col("is_holiday"), F.col("revenue")))), F.lit(1.0))

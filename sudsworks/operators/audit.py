@@ -21,13 +21,14 @@ def receipt_conflicts(raw: DataFrame) -> DataFrame:
 
     Two lines agree when equal in every column but ``export_file`` and
     ``exported_at``, NULL equal to NULL. Receipt keys are near-unique, so the
-    grouping spreads evenly however the customers are skewed.
+    grouping spreads evenly however the customers are skewed, and the sets of a
+    receipt's few lines are cheaper than distinct counts, which copy every line.
     """
     version_cols = [c for c in raw.columns if c not in VERSION_EXCLUDES and c != "receipt_number"]
     per = raw.groupBy("receipt_number").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct(F.struct(*version_cols)).alias("n_versions"),
-        F.count_distinct("export_file").alias("n_files"),
+        F.size(F.collect_set(F.struct(*version_cols))).alias("n_versions"),
+        F.size(F.collect_set("export_file")).alias("n_files"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
     )
     return per.filter(F.col("n_versions") >= 2).select(

@@ -24,6 +24,7 @@ from sudsworks.functions import (
     parse_pos_time,
     title_case,
 )
+from sudsworks.functions.items import ITEM_LABELS
 
 # Payment methods the POS accepts.
 DEFAULT_PAYMENTS = ("Cash", "Gcash", "Card")
@@ -56,15 +57,22 @@ def drop_cancelled(raw: DataFrame) -> DataFrame:
 def latest_receipt_lines(raw: DataFrame) -> DataFrame:
     """One raw line per ``receipt_number``: the one from the greatest ``export_file``.
 
-    Lines that share receipt and file are verbatim copies, so any of them will do;
-    the remaining columns only make the pick repeatable.
+    Lines that share receipt and file are verbatim copies, so any of them will do,
+    and no column is read just to choose between them.
     """
-    return keep_latest(
-        raw,
-        "receipt_number",
-        [F.col("export_file").desc(), F.col("exported_at").desc(), F.col("status"),
-         F.col("customer_name"), F.col("date_text")],
-    )
+    return keep_latest(raw, "receipt_number", [F.col("export_file").desc()])
+
+
+def count_items(lines: DataFrame, exact_counts: bool = False) -> DataFrame:
+    """``lines`` with the item counts and the TITAN flag that their description holds.
+
+    This comes before the de-duplication, so reports that need only counts do
+    not shuffle the long text. With ``exact_counts`` the counts sum every whole
+    ``<n> x <label>`` instead of the single digit the shop's own reports use.
+    """
+    desc = F.col("description")
+    counts = item_count_columns(desc, exact_counts=exact_counts)
+    return lines.select("*", *[c.alias(n) for n, c in counts.items()], desc.contains("TITAN").alias("is_titan"))
 
 
 def payment_domain(payment: Column, payments: Iterable[str]) -> Column:
@@ -73,18 +81,15 @@ def payment_domain(payment: Column, payments: Iterable[str]) -> Column:
 
 
 def type_receipt_lines(lines: DataFrame, payments: Iterable[str] = DEFAULT_PAYMENTS,
-                       exact_counts: bool = False, extra: Sequence[str] = ()) -> DataFrame:
-    """Type one raw line per receipt into the clean receipt layout.
+                       extra: Sequence[str] = ()) -> DataFrame:
+    """Type one line per receipt, with its items counted, into the clean receipt layout.
 
     Times and money are parsed strictly: an unreadable value, or a payment type
-    outside ``payments``, fails the job that computes that column.
-    With ``exact_counts`` the item counts sum every whole ``<n> x <label>``
-    instead of the single digit the shop's own reports use. ``extra`` raw
+    outside ``payments``, fails the job that computes that column. ``extra`` raw
     columns are passed through after the clean ones.
     """
-    desc = F.col("description")
-    counts = item_count_columns(desc, exact_counts=exact_counts)
-    typed = lines.select(
+    n = {k: F.col(k) for k in ITEM_LABELS}
+    return lines.select(
         parse_pos_time(F.col("date_text")).alias("timestamp"),
         F.col("receipt_number").alias("receipt_id"),
         "receipt_type",
@@ -97,13 +102,8 @@ def type_receipt_lines(lines: DataFrame, payments: Iterable[str] = DEFAULT_PAYME
         "customer_name",
         "status",
         "store_id",
-        *[c.alias(n) for n, c in counts.items()],
-        *extra,
-    )
-    n = {k: F.col(k) for k in counts}
-    return typed.select(
-        *[F.col(c) for c in typed.columns if c not in extra],
-        desc.contains("TITAN").alias("is_titan"),
+        *n,
+        "is_titan",
         ((n["n_wash"] > 0) & (n["n_dry"] > 0) & (n["n_fold"] > 0) & (n["n_detergent"] > 0)
          & (n["n_fabcon"] > 0)).alias("is_full_load"),
         ((n["n_bleach"] > 0) | (n["n_detergent"] > 1) | (n["n_fabcon"] > 1)).alias("has_extra"),
@@ -114,8 +114,8 @@ def type_receipt_lines(lines: DataFrame, payments: Iterable[str] = DEFAULT_PAYME
 def clean_receipts(raw: DataFrame, payments: Iterable[str] = DEFAULT_PAYMENTS,
                    exact_counts: bool = False) -> DataFrame:
     """Raw receipt export lines -> clean receipts, one row per ``receipt_id``."""
-    lines = latest_receipt_lines(drop_cancelled(raw))
-    return type_receipt_lines(lines, payments=payments, exact_counts=exact_counts)
+    lines = latest_receipt_lines(count_items(drop_cancelled(raw), exact_counts))
+    return type_receipt_lines(lines, payments=payments)
 
 
 def receipt_domain_violations(raw: DataFrame, payments: Iterable[str] = DEFAULT_PAYMENTS,

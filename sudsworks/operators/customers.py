@@ -97,10 +97,14 @@ def monthly_activity(receipts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_receipts"))
 
 
+def active_customers(receipts: DataFrame) -> DataFrame:
+    """Distinct ``(month, customer_name)`` pairs, in no order."""
+    return receipts.select(month_of(F.col("timestamp")).alias("month"), "customer_name").distinct()
+
+
 def monthly_active_customers(receipts: DataFrame) -> DataFrame:
     """Who bought in each month, oldest month first."""
-    return receipts.select(month_of(F.col("timestamp")).alias("month"), "customer_name").distinct().orderBy(
-        "month", "customer_name")
+    return active_customers(receipts).orderBy("month", "customer_name")
 
 
 def monthly_unique_customers(receipts: DataFrame) -> DataFrame:
@@ -138,21 +142,27 @@ def lost_customers(active: DataFrame) -> DataFrame:
 
 
 def monthly_churn(active: DataFrame) -> DataFrame:
-    """Churn and retention between consecutive observed months, oldest first."""
-    sizes = active.groupBy("month").agg(F.count(F.lit(1)).alias("active_customers"))
-    pairs = _observed_month_pairs(active)
-    lost = lost_customers(active).groupBy("month").agg(F.count(F.lit(1)).alias("lost_customers"))
-    prev = sizes.select(F.col("month").alias("previous_month"), F.col("active_customers").alias("_prev_size"))
-    out = (
-        pairs.join(sizes, "month").join(prev, "previous_month").join(lost, "month", "left")
-        .select(
-            "month",
-            F.coalesce("lost_customers", F.lit(0)).cast("bigint").alias("lost_customers"),
-            F.col("active_customers").cast("bigint").alias("active_customers"),
-            (F.coalesce("lost_customers", F.lit(0)) / F.col("_prev_size")).cast("double").alias("churn_rate"),
-        )
-    )
-    return out.select("*", (F.lit(1.0) - F.col("churn_rate")).alias("retention_rate")).orderBy("month")
+    """Churn and retention between consecutive observed months, oldest first.
+
+    One pass over the distinct ``(month, customer_name)`` pairs: each pair looks up
+    the customer's next month, and counts of (month, next month) say how many
+    stayed. What is left has one row per month.
+    """
+    following = F.lead("month").over(Window.partitionBy("customer_name").orderBy("month"))
+    steps = active.select("month", following.alias("next_month")).groupBy("month", "next_month").agg(
+        F.count(F.lit(1)).alias("n"))
+    step = F.when(F.col("next_month").isNotNull(), F.struct("next_month", "n"))
+    months = steps.groupBy("month").agg(
+        F.sum("n").alias("active_customers"), F.map_from_entries(F.collect_list(step)).alias("came_next"))
+    by_month = Window.orderBy("month")
+    pairs = months.select(
+        "month", "active_customers",
+        F.lag("active_customers").over(by_month).alias("before"),
+        F.lag("came_next").over(by_month).alias("came_next"),
+    ).filter(F.col("before").isNotNull())
+    lost = F.col("before") - F.coalesce(F.try_element_at("came_next", F.col("month")), F.lit(0))
+    return pairs.select("month", lost.alias("lost_customers"), "active_customers", (lost / F.col("before")).alias("churn_rate")).select(
+        "*", (F.lit(1.0) - F.col("churn_rate")).alias("retention_rate")).orderBy("month")
 
 
 def churn_rates_long(churn: DataFrame) -> DataFrame:
@@ -169,13 +179,14 @@ def _cohort_index(order_period: Column, cohort_period: Column) -> Column:
 def assign_cohorts(receipts: DataFrame) -> DataFrame:
     """Named receipts tagged with their month, the customer's first month and the months between.
 
-    The first month comes from an aggregate per name joined back, not a window
-    over receipts; all receipts of one name meet in one task of the join.
+    The first month is worked out once per name and month and joined back on
+    both, so the receipts of a very busy account spread over its months.
     """
     named = receipts.filter(F.col("customer_name").isNotNull()).select(
         "receipt_id", "customer_name", month_of(F.col("timestamp")).alias("order_period"))
-    first = named.groupBy("customer_name").agg(F.min("order_period").alias("cohort_period"))
-    return named.join(first, "customer_name").select(
+    first = named.select("customer_name", "order_period").distinct().withColumn(
+        "cohort_period", F.min("order_period").over(Window.partitionBy("customer_name")))
+    return named.join(first, ["customer_name", "order_period"]).select(
         "receipt_id", "customer_name", "order_period", "cohort_period",
         _cohort_index(F.col("order_period"), F.col("cohort_period")).alias("cohort_index"),
     )

@@ -12,7 +12,7 @@ from sudsworks.sources import read_customer_exports
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.monthly_active_customers(clean_receipts(spark, data_dir))
+    return ops.active_customers(clean_receipts(spark, data_dir))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

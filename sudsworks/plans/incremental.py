@@ -10,9 +10,6 @@ key, the row from the greatest export file among committed batches, so
 * a batch interrupted before its ledger entry is redone on resume, its folder
   overwritten, so no row is lost or doubled,
 * files already in the ledger are skipped.
-
-``compact`` folds the committed batches into one base batch, so reads stay one
-scan of the current rows plus the recent batches.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sudsworks.operators import cleaning
-from sudsworks.plans.warehouse import new_run_folder
+from sudsworks.plans.warehouse import merged_folder
 from sudsworks.sources import read_customer_exports, read_pos_receipts
 
 LEDGER_SCHEMA = "batch_id string, export_file string"
@@ -74,17 +71,6 @@ class MergeLog:
         cur = self.current()
         return None if cur is None else cur.select(*self.columns)
 
-    def compact(self, batch_id: str) -> None:
-        """Fold every committed batch into one base batch with the same current rows."""
-        cur = self.current()
-        if cur is None:
-            return
-        files = sorted(self.merged_files())
-        base = f"{self.path}/batch={batch_id}"
-        cur.write.mode("overwrite").parquet(base)
-        self.spark.createDataFrame([(batch_id, f) for f in files], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "overwrite").parquet(f"{self.path}/_ledger/batch={batch_id}")
-
 
 def ordered_export_files(raw: DataFrame) -> list[str]:
     """Export files in arrival order: by production time, then file name."""
@@ -94,14 +80,12 @@ def ordered_export_files(raw: DataFrame) -> list[str]:
 
 
 def merge_batches(log: MergeLog, raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
-                  files_per_batch: int, max_batches: int | None = None) -> DataFrame | None:
+                  files_per_batch: int) -> DataFrame | None:
     """Merge not-yet-merged export files of ``raw`` into ``log``, ``files_per_batch`` at a time."""
     done = log.merged_files()
     todo = [f for f in ordered_export_files(raw) if f not in done]
     batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
-    for n, files in enumerate(batches):
-        if max_batches is not None and n >= max_batches:
-            break
+    for files in batches:
         batch_id = f"{files[0]}-{len(files)}".replace("/", "_").replace("=", "_")
         log.write_batch(batch_id, clean(raw.filter(F.col("export_file").isin(files))), files)
     return log.table()
@@ -109,7 +93,7 @@ def merge_batches(log: MergeLog, raw: DataFrame, clean: Callable[[DataFrame], Da
 
 def clean_receipt_batch(raw: DataFrame) -> DataFrame:
     """Clean one batch of receipt lines as the full load does, keeping the winning export file."""
-    lines = cleaning.latest_receipt_lines(cleaning.drop_cancelled(raw))
+    lines = cleaning.latest_receipt_lines(cleaning.count_items(cleaning.drop_cancelled(raw)))
     return cleaning.type_receipt_lines(lines, extra=["export_file"])
 
 
@@ -122,15 +106,15 @@ def customers_log(spark: SparkSession, store: str) -> MergeLog:
 
 
 def merge_receipt_exports(spark: SparkSession, data_dir: str, store: str | None = None,
-                          files_per_batch: int = 8, max_batches: int | None = None) -> DataFrame:
+                          files_per_batch: int = 8) -> DataFrame:
     """Upsert receipt export files not yet merged into the stored receipts, batch by batch.
 
     ``store`` is the merged table's folder; rerunning with the same folder
-    resumes and skips merged files. ``None`` starts a new table in a fresh
-    folder under the session's shared checkpoint folder.
+    resumes and skips merged files. By default it lies in the warehouse, one for
+    each ``data_dir``.
     """
-    log = receipts_log(spark, store or new_run_folder(spark, "receipts-merged"))
-    out = merge_batches(log, read_pos_receipts(spark, data_dir), clean_receipt_batch, files_per_batch, max_batches)
+    log = receipts_log(spark, store or merged_folder(spark, "receipts", data_dir))
+    out = merge_batches(log, read_pos_receipts(spark, data_dir), clean_receipt_batch, files_per_batch)
     if out is None:
         return spark.createDataFrame([], cleaning.clean_receipts(read_pos_receipts(spark, data_dir)).schema)
     return out
@@ -141,14 +125,14 @@ def clean_customer_batch(raw: DataFrame) -> DataFrame:
 
 
 def merge_customer_exports(spark: SparkSession, data_dir: str, store: str | None = None,
-                           files_per_batch: int = 6, max_batches: int | None = None) -> DataFrame:
+                           files_per_batch: int = 6) -> DataFrame:
     """Upsert customer snapshots not yet merged into the stored customers, a few snapshots at a time.
 
     ``store`` works as in ``merge_receipt_exports``.
     """
-    log = customers_log(spark, store or new_run_folder(spark, "customers-merged"))
+    log = customers_log(spark, store or merged_folder(spark, "customers", data_dir))
     raw = read_customer_exports(spark, data_dir)
-    out = merge_batches(log, raw, clean_customer_batch, files_per_batch, max_batches)
+    out = merge_batches(log, raw, clean_customer_batch, files_per_batch)
     if out is None:
         return spark.createDataFrame([], "customer_id string, customer_name string, email string, "
                                          "phone string, address string")

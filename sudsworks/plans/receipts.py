@@ -42,10 +42,10 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = Non
     from sudsworks.plans.orders import current_catalog
 
     frames = {
+        "expenses": typed_expenses(spark, data_dir),  # first, as its strict checks are the likeliest to fail
+        "items": current_catalog(spark, data_dir),
         "customers": clean_customers(spark, data_dir),
         "receipts": clean_receipts(spark, data_dir),
-        "expenses": typed_expenses(spark, data_dir),
-        "items": current_catalog(spark, data_dir),
     }
     return publish_tables(spark, frames, root, sort_within={"receipts": ["timestamp"]})
 

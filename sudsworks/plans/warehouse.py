@@ -13,8 +13,10 @@ shared location a cluster names for its tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def new_run_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_scratch(spark)}/{prefix}-{_new_version()}"
 
 
+def merged_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of the table ``name`` that the export files in ``source`` are merged into; always the same one."""
+    return f"{warehouse_root(spark)}/_merged/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def _new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -79,8 +86,10 @@ def open_tables(spark: SparkSession, root: str | None = None) -> list[str]:
         manifests = spark.read.schema(
             "table_name string, path string, row_count bigint, version string"
         ).json(f"{base}/{MANIFEST_DIR}")
-    except Exception:  # no table was ever published under this root
-        return []
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # no table was ever published under this root
     latest = manifests.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
     rows = latest.collect()  # one row per stored table name
     for row in rows:

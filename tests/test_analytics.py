@@ -154,3 +154,24 @@ def test_forecast_beats_overall_mean_on_held_out_weeks(spark, mid_dir, receipts)
     err_model = sum(abs(r.forecast_revenue - r.revenue) for r in joined)
     err_mean = sum(abs(mean - r.revenue) for r in joined)
     assert err_model < err_mean
+
+
+def test_forecast_knows_holidays_after_the_calendar(spark):
+    days = [dt.date(2026, 12, 1) + dt.timedelta(days=i) for i in range(31)]
+    sales = [(dt.datetime(d.year, d.month, d.day, 9), "s1", 50.0 if d.day == 25 else 100.0) for d in days]
+    calendar = [(dt.date(y, m, d),) for y in (2025, 2026) for m, d in ((1, 1), (12, 25))] + [(dt.date(2026, 1, 9),)]
+    fc = analytics.daily_revenue_forecast(
+        spark.createDataFrame(sales, "timestamp timestamp, store_id string, gross_sales double"),
+        spark.createDataFrame(calendar, "holiday_date date"), 10)
+    got = {r.day: (r.is_holiday, round(r.forecast_revenue, 6)) for r in fc.collect()}
+    assert got[dt.date(2027, 1, 1)] == (True, 50.0)
+    assert got[dt.date(2027, 1, 2)] == (False, 100.0) and got[dt.date(2027, 1, 9)] == (False, 100.0)
+
+
+def test_old_customers_are_not_new(spark):
+    # made-up visits: "old" first came long ago, "fresh" last week, the others come often
+    visits = [("old", dt.datetime(2025, 1, 1)), ("old", dt.datetime(2026, 6, 29)), ("fresh", dt.datetime(2026, 6, 28)), ("fresh", dt.datetime(2026, 6, 29))]
+    visits += [(f"c{i}", dt.datetime(2026, 1 + m, 1 + i)) for i in range(8) for m in range(5)]
+    got = {r.customer_name: r.segment for r in analytics.customer_segments(
+        spark.createDataFrame([(n, t, 10.0) for n, t in visits], "customer_name string, timestamp timestamp, gross_sales double")).collect()}
+    assert got["fresh"] == "new" and got["old"] == "regular"

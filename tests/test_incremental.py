@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sudsworks.operators import cleaning
@@ -19,10 +20,19 @@ def same_rows(a, b) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_receipt_merge_resumes_and_is_idempotent(spark, small_dir):
+def test_receipt_merge_resumes_and_is_idempotent(spark, small_dir, monkeypatch):
     store = tempfile.mkdtemp(prefix="merge-")
-    # stop after two batches, then resume: merged files are skipped
-    incremental.merge_receipt_exports(spark, small_dir, store, files_per_batch=3, max_batches=2)
+    clean, calls = incremental.clean_receipt_batch, []
+
+    def fails_in_third_batch(raw):
+        calls.append(1)
+        if len(calls) == 3:
+            raise InterruptedError
+        return clean(raw)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(incremental, "clean_receipt_batch", fails_in_third_batch)
+        incremental.merge_receipt_exports(spark, small_dir, store, files_per_batch=3)
     log = incremental.receipts_log(spark, store)
     assert len(log.merged_files()) == 6
     out = incremental.merge_receipt_exports(spark, small_dir, store, files_per_batch=3)
@@ -34,6 +44,16 @@ def test_receipt_merge_resumes_and_is_idempotent(spark, small_dir):
     assert same_rows(log.table(), clean_receipts(spark, small_dir))
 
 
+def test_second_merge_finds_nothing_new(spark, small_dir, monkeypatch):
+    first = incremental.merge_customer_exports(spark, small_dir).count()
+
+    def fails(*_):
+        raise AssertionError("merged a file twice")
+
+    monkeypatch.setattr(incremental.MergeLog, "write_batch", fails)
+    assert incremental.merge_customer_exports(spark, small_dir).count() == first
+
+
 def test_customer_merge_equals_full_load(spark, odd_dir):
     store = tempfile.mkdtemp(prefix="merge-")
     out = incremental.merge_customer_exports(spark, odd_dir, store, files_per_batch=5)

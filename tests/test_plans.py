@@ -31,7 +31,20 @@ def test_receipt_cleaning_stays_in_the_jvm(spark, small_dir):
 def test_projection_reaches_the_scan(spark, small_dir):
     plan = plan_of(revenue.sales_totals(clean_receipts(spark, small_dir)))
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema")][0]
-    assert "payment_type" not in read_schema and "cashier_name" not in read_schema
+    for unused in ("payment_type", "cashier_name", "customer_name", "date_text", "exported_at"):
+        assert unused not in read_schema
+
+
+def test_descriptions_are_counted_before_the_shuffle(spark, small_dir):
+    plan = plan_of(revenue.sales_totals(clean_receipts(spark, small_dir)))
+    shuffled = [part.split("\n\n")[0] for part in plan.split(") Exchange\n")[1:]]
+    assert shuffled and not any("description" in part for part in shuffled)
+
+
+def test_busy_customers_spread_over_their_months(spark, small_dir):
+    plan = plan_of(customers.assign_cohorts(clean_receipts(spark, small_dir)))
+    joins = [line for line in plan.splitlines() if line.startswith("Left keys")]
+    assert any("customer_name" in line and "order_period" in line for line in joins)
 
 
 def test_date_filter_reaches_the_stored_table_scan(spark, small_dir, tmp_path):
