@@ -189,12 +189,13 @@ def _lenient_date(text: Column) -> Column:
     return F.coalesce(*tries)
 
 
-def clean_expenses(raw: DataFrame, keep_null_items: bool = False) -> DataFrame:
+def clean_expenses(raw: DataFrame, keep_null_items: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """Lenient typing of ledger lines, as the expenses page does.
 
     Dates are read by the first form that fits (else NULL); a missing quantity
     means 1; commas leave the cost and a missing cost means 0. Lines without an
-    item go unless ``keep_null_items``. Repeated lines stay.
+    item go unless ``keep_null_items``. Repeated lines stay. ``extra`` raw columns
+    are passed through after the typed ones.
     """
     df = raw if keep_null_items else raw.filter(F.col("item").isNotNull())
     return df.select(
@@ -208,23 +209,33 @@ def clean_expenses(raw: DataFrame, keep_null_items: bool = False) -> DataFrame:
         F.coalesce(F.regexp_replace("total_cost", ",", "").try_cast("decimal(18,2)"),
                    F.lit(0).cast("decimal(18,2)")).alias("total_cost"),
         "store_id",
+        *extra,
     )
 
 
-def type_expenses(raw: DataFrame) -> DataFrame:
-    """Strict typing of ledger lines: any unreadable non-null value fails the job.
+def expense_values() -> dict[str, tuple[Column, Column]]:
+    """Strict reading of a ledger line's text columns: for each, the typed value and whether the text is readable.
 
-    Dates must read as M/D/YYYY, quantities as integers and costs as plain
-    numbers (no thousands separator). NULLs stay NULL.
+    Dates must read as M/D/YYYY, quantities as integers and costs as plain numbers
+    (no thousands separator), without spaces around them. NULL is readable.
     """
-    date = F.try_to_date(F.col("date_text"), "M/d/yyyy")
-    date_ok = F.col("date_text").isNull() | (
-        date.isNotNull() & F.col("date_text").rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"))
-    qty = F.col("quantity").try_cast("int")
-    qty_ok = F.col("quantity").isNull() | (qty.isNotNull() & F.col("quantity").rlike(r"^\s*[+-]?\d+\s*$"))
-    cost = F.col("total_cost").try_cast("decimal(18,2)")
-    cost_ok = F.col("total_cost").isNull() | (
-        cost.isNotNull() & F.col("total_cost").rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"))
+    forms = {
+        "date_text": (F.try_to_date("date_text", "M/d/yyyy"), r"^\d{1,2}/\d{1,2}/\d{4}\z"),
+        "quantity": (F.col("quantity").try_cast("int"), r"^[+-]?\d+\z"),
+        "total_cost": (F.col("total_cost").try_cast("decimal(18,2)"), r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"),
+    }
+    return {c: (value, F.col(c).isNull() | (value.isNotNull() & F.col(c).rlike(form))) for c, (value, form) in forms.items()}
+
+
+def expense_violations(raw: DataFrame) -> DataFrame:
+    """The ledger values that ``type_expenses`` would fail on, one row per line and column, text unchanged."""
+    bad = [F.when(~ok, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))) for c, (_, ok) in expense_values().items()]
+    return raw.select("store_id", "sheet", "line_no", F.inline(F.array_compact(F.array(*bad))))
+
+
+def type_expenses(raw: DataFrame) -> DataFrame:
+    """Strict typing of ledger lines: any unreadable non-null value fails the job. NULLs stay NULL."""
+    (date, date_ok), (qty, qty_ok), (cost, cost_ok) = expense_values().values()
     # the row check sits in a filter as well, so even a job that needs no typed
     # column (a row count, say) fails on a bad line
     checked = raw.filter(fail_unless(date_ok & qty_ok & cost_ok, F.lit(True), "unreadable expense value"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sudsworks.functions import count_distinct_with_null, month_of, sum_or_zero
+from sudsworks.functions import count_distinct_with_null, month_of, normalise_name, sum_or_zero
 
 TOTAL = "decimal(28,2)"
 
@@ -285,3 +285,22 @@ def visit_intervals(receipts: DataFrame) -> DataFrame:
         F.max("gap").cast("int").alias("max_gap_days"),
         F.max("day").alias("last_visit_day"),
     )
+
+
+def customer_acquisition(cards: DataFrame, customers: DataFrame) -> DataFrame:
+    """New customers per month and source of their first sign-up card, and how many were referred by another customer.
+
+    Only cards that name a referrer meet the customer list. Sources are brought to one spelling
+    after counting, when few are left.
+    """
+    first = cards.groupBy("customer_id").agg(F.min(F.struct("signed_on", "card_id", "source", "referrer_id")).alias("c")).select(
+        "customer_id", F.trunc("c.signed_on", "month").alias("month"), "c.source", "c.referrer_id")
+    referred = first.filter(F.col("referrer_id") != F.col("customer_id")).join(
+        customers.select(F.col("customer_id").alias("referrer_id")), "referrer_id", "left_semi")
+    counted = first.select("month", "source", F.lit(1).alias("n"), F.lit(0).alias("r")).union(
+        referred.select("month", "source", F.lit(0), F.lit(1))).groupBy("month", "source").agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+    sources = counted.groupBy("month", F.nullif(normalise_name(F.col("source")), F.lit("")).alias("source")).agg(
+        F.sum("n").alias("n_customers"), F.sum("r").alias("n_referred"))
+    return sources.select(
+        "month", "source", "n_customers", (F.col("n_customers") / F.sum("n_customers").over(Window.partitionBy("month"))).alias("share"),
+        "n_referred", (F.col("n_referred") / F.col("n_customers")).alias("referred_share"))

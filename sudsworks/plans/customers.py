@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sudsworks.operators import cleaning
 from sudsworks.operators import customers as ops
 from sudsworks.plans.common import clean_customers, clean_receipts
-from sudsworks.sources import read_customer_exports
+from sudsworks.sources import read_customer_exports, read_signup_cards
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +129,8 @@ def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days between each named customer's visits: count, mean, median and longest gap."""
     return ops.visit_intervals(clean_receipts(spark, data_dir))
+
+
+def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per month and source, and how many of them another customer referred."""
+    return ops.customer_acquisition(read_signup_cards(spark, data_dir), read_customer_exports(spark, data_dir))

@@ -27,6 +27,11 @@ def load_expenses(spark: SparkSession, data_dir: str, root: str | None = None) -
     return spark.table("expenses")
 
 
+def expense_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger values that make the strict load fail, so that they can be corrected."""
+    return cleaning.expense_violations(read_expense_sheets(spark, data_dir))
+
+
 def itemized_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly typed expense rows that name an item."""
     return typed_expenses(spark, data_dir).filter(F.col("item_name").isNotNull())

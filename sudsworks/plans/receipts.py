@@ -11,7 +11,7 @@ from sudsworks.operators import audit, cleaning
 from sudsworks.operators import revenue as revenue_ops
 from sudsworks.plans.common import clean_customers, clean_receipts
 from sudsworks.plans.warehouse import publish_tables
-from sudsworks.sources import read_holiday_calendar, read_pos_receipts
+from sudsworks.sources import read_holiday_calendar, read_pos_receipts, read_receipt_csv_folder
 
 
 def load_receipts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -25,6 +25,11 @@ def load_receipts(spark: SparkSession, data_dir: str, root: str | None = None) -
     return spark.table("receipts")
 
 
+def import_receipt_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean receipts from a folder of the till's CSV export files; these do not name their store."""
+    return cleaning.clean_receipts(read_receipt_csv_folder(spark, folder)).drop("store_id")
+
+
 def load_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean every customer snapshot and write the ``customers`` table, replacing the old one."""
     publish_tables(spark, {"customers": clean_customers(spark, data_dir)}, root)

@@ -79,24 +79,37 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str
     return spark.createDataFrame([(n, c) for n, _, c in written], "table_name string, row_count bigint")
 
 
-def open_tables(spark: SparkSession, root: str | None = None) -> list[str]:
-    """Register the newest committed version of every stored table; return their names."""
-    base = warehouse_root(spark, root)
+def _published(spark: SparkSession, root: str | None) -> DataFrame | None:
+    """``table_name``, ``path`` and ``row_count`` of the newest version of every stored table, if there is any."""
     try:
         manifests = spark.read.schema(
             "table_name string, path string, row_count bigint, version string"
-        ).json(f"{base}/{MANIFEST_DIR}")
+        ).json(f"{warehouse_root(spark, root)}/{MANIFEST_DIR}")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []  # no table was ever published under this root
-    latest = manifests.groupBy("table_name").agg(F.max_by("path", "version").alias("path"))
-    rows = latest.collect()  # one row per stored table name
+        return None  # no table was ever published under this root
+    newest = F.max_by(F.struct("path", "row_count"), "version").alias("v")
+    return manifests.groupBy("table_name").agg(newest).select("table_name", "v.path", "v.row_count")
+
+
+def open_tables(spark: SparkSession, root: str | None = None) -> list[str]:
+    """Register the newest committed version of every stored table; return their names."""
+    stored = _published(spark, root)
+    rows = stored.collect() if stored else []  # one row per stored table name
     for row in rows:
         _register(spark, row["table_name"], row["path"])
     return sorted(r["table_name"] for r in rows)
 
 
+def stored_tables(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The stored tables (``table_name``) and the rows each one holds (``row_count``), to choose one from."""
+    stored = _published(spark, root)
+    if stored is None:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return stored.select("table_name", "row_count").orderBy("table_name")
+
+
 def list_tables(spark: SparkSession) -> list[str]:
     """Names of the tables in the session catalog."""
     return sorted(t.name for t in spark.catalog.listTables())

@@ -99,6 +99,26 @@ HOLIDAY_CALENDAR = StructType(
     ]
 )
 
+MACHINE_CYCLES = StructType(
+    [
+        StructField("cycle_id", LongType()),
+        StructField("store_id", LongType()),
+        *_strings("machine_code", "receipt_number"),
+        StructField("started_at", TimestampNTZType()),
+        StructField("ended_at", TimestampNTZType()),
+    ]
+)
+
+SIGNUP_CARDS = StructType(
+    [
+        StructField("card_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("signed_on", DateType()),
+        *_strings("source"),
+        StructField("referrer_id", LongType()),
+    ]
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "pos_receipts": POS_RECEIPTS,
     "customer_exports": CUSTOMER_EXPORTS,
@@ -106,6 +126,8 @@ RAW_TABLES: dict[str, StructType] = {
     "order_requests": ORDER_REQUESTS,
     "catalog_items": CATALOG_ITEMS,
     "holiday_calendar": HOLIDAY_CALENDAR,
+    "machine_cycles": MACHINE_CYCLES,
+    "signup_cards": SIGNUP_CARDS,
 }
 
 RECEIPTS = StructType(

@@ -5,9 +5,11 @@ from sudsworks.sources.tables import (
     read_customer_exports,
     read_expense_sheets,
     read_holiday_calendar,
+    read_machine_cycles,
     read_order_requests,
     read_pos_receipts,
     read_raw,
+    read_signup_cards,
 )
 from sudsworks.sources.csv_exports import (
     read_customer_csv_folder,
@@ -24,8 +26,10 @@ __all__ = [
     "read_expense_sheets",
     "read_holiday_calendar",
     "read_holiday_csv",
+    "read_machine_cycles",
     "read_order_requests",
     "read_pos_receipts",
     "read_raw",
     "read_receipt_csv_folder",
+    "read_signup_cards",
 ]

@@ -5,13 +5,18 @@ snapshot; the ledger is exported as one CSV per tab. These readers turn a
 folder of such files into the same columns as the Parquet landing tables, so
 every job downstream works on either.
 
-Spark applies one header to every file by position. ``enforceSchema=False``
-makes a file whose header differs from the declared one fail instead of
-silently swapping columns; read differing layouts separately and union them.
+Spark's CSV source applies one header to all files by position. Receipt exports may
+order their columns differently from file to file, so they are read by header text instead.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,41 +45,42 @@ RECEIPT_HEADERS: dict[str, str] = {
     "Status": "status",
 }
 
+# Headers that every receipt export must have.
+NEEDED_HEADERS = (
+    "Date", "Receipt number", "Receipt type", "Gross sales", "Discounts", "Total collected",
+    "Payment type", "Description", "Cashier name", "Customer name", "Status",
+)
+
 # Ledger tab columns, by position.
 EXPENSE_TAB_COLUMNS = ("date_text", "item", "note", "category", "subcategory", "quantity", "unit", "total_cost")
 
 
-def _csv(spark: SparkSession, schema: StructType, header: bool, multi_line: bool):
-    return (
-        spark.read.format("csv").schema(schema)
-        .option("header", header)
-        .option("enforceSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("pathGlobFilter", "*.csv")
-    )
-
-
-def read_receipt_csv_folder(spark: SparkSession, folder: str, headers: list[str] | None = None,
-                            store_id: int | None = None, multi_line: bool = False) -> DataFrame:
+def read_receipt_csv_folder(spark: SparkSession, folder: str, store_id: int | None = None) -> DataFrame:
     """Read every receipt CSV in ``folder`` into the ``pos_receipts`` layout.
 
-    ``headers`` is the files' header row in order (default: the keys of
-    ``RECEIPT_HEADERS``). Columns are picked by header name; unknown ones are dropped.
+    Columns are found by each file's own header texts, so their order may differ from file to file
+    and further ones are ignored. A file without one of ``NEEDED_HEADERS`` fails the job. An
+    empty field is NULL; all others come back as written, line breaks and outer spaces included.
+    A file holds one store's month and is read by one task.
     """
-    headers = headers or list(RECEIPT_HEADERS)
-    schema = StructType([StructField(h, StringType()) for h in headers])
-    df = _csv(spark, schema, True, multi_line).load(folder)
-    cols = [F.col(f"`{h}`").alias(RECEIPT_HEADERS[h]) for h in headers if h in RECEIPT_HEADERS]
-    present = {RECEIPT_HEADERS[h] for h in headers if h in RECEIPT_HEADERS}
-    missing = [F.lit(None).cast("string").alias(c) for c in RECEIPT_HEADERS.values() if c not in present]
-    return df.select(
-        *cols,
-        *missing,
-        F.lit(store_id).cast("bigint").alias("store_id"),
-        F.col("_metadata.file_name").alias("export_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-    )
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for name, written, content in ((r["name"], r["written"], r["content"]) for b in batches for r in b.to_pylist()):
+            reader = csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline=""))
+            place = {header: i for i, header in enumerate(next(reader, []))}
+            if lacking := [h for h in NEEDED_HEADERS if h not in place]:
+                raise ValueError(f"{name} lacks the columns {', '.join(lacking)}")
+            filled = filter(None, reader)  # blank lines are no receipts
+            while rows := list(islice(filled, 10_000)):
+                columns = [[r[place[h]] or None if h in place and place[h] < len(r) else None for r in rows] for h in RECEIPT_HEADERS]
+                arrays = [pa.array(c, pa.string()) for c in columns] + [pa.array([v] * len(rows), t) for v, t in ((name, pa.string()), (written, pa.timestamp("us")))]
+                yield pa.RecordBatch.from_arrays(arrays, [*RECEIPT_HEADERS.values(), "export_file", "exported_at"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select(
+        F.col("_metadata.file_name").alias("name"), F.col("modificationTime").cast("timestamp_ntz").alias("written"), "content")
+    texts = ", ".join(f"{c} string" for c in RECEIPT_HEADERS.values())
+    return files.mapInArrow(lines, f"{texts}, export_file string, exported_at timestamp_ntz").withColumn("store_id", F.lit(store_id).cast("bigint"))
 
 
 def read_customer_csv_folder(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:

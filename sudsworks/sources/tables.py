@@ -40,3 +40,11 @@ def read_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "holiday_calendar")
+
+
+def read_machine_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "machine_cycles")
+
+
+def read_signup_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "signup_cards")

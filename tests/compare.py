@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW_TABLES = ("pos_receipts", "customer_exports", "expense_sheets", "order_requests", "catalog_items",
-              "holiday_calendar")
+              "holiday_calendar", "machine_cycles", "signup_cards")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

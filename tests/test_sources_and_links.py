@@ -1,22 +1,37 @@
 """CSV exports, sale times in zones with clock changes, and long chains of linked records."""
 
+import csv
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sudsworks.functions import parse_pos_time
 from sudsworks.operators.graph import connected_components
-from sudsworks.sources.csv_exports import RECEIPT_HEADERS, read_receipt_csv_folder
+from sudsworks.sources.csv_exports import NEEDED_HEADERS, RECEIPT_HEADERS, read_receipt_csv_folder
 
 
-def test_receipt_csv_files_are_read(spark, tmp_path):
+def write_csv(path, headers, *rows):
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([headers, *[[r.get(RECEIPT_HEADERS.get(h), "") for h in headers] for r in rows]])
+
+
+def test_receipt_csv_files_are_read_by_header(spark, tmp_path):
     # made-up receipt lines
-    values = {"receipt_number": "3-1", "customer_name": 'Ana "Nan" Cruz', "description": "1 x Wash, 2 x Dry"}
-    cells = ['"' + values.get(c, "").replace('"', '""') + '"' for c in RECEIPT_HEADERS.values()]
-    (tmp_path / "receipts_3_2025-03.csv").write_text(",".join(RECEIPT_HEADERS) + "\n" + ",".join(cells) + "\n")
-    row = read_receipt_csv_folder(spark, str(tmp_path), store_id=3).first()
-    assert {c: row[c] for c in values} == values
-    assert (row.store_id, row.export_file) == (3, "receipts_3_2025-03.csv")
+    first = {"receipt_number": "3-1", "customer_name": ' Ana "Nan" Cruz\\ ', "description": "1 x Wash, 2 x Dry\r\n | NOTE: señora", "comment": "late"}
+    second = {"receipt_number": "3-2", "customer_name": "Bo"}
+    write_csv(tmp_path / "receipts_3_2025-03.csv", list(RECEIPT_HEADERS), first)
+    write_csv(tmp_path / "receipts_3_2025-04.csv", ["Till version", *reversed(NEEDED_HEADERS)], second)
+    a, b = read_receipt_csv_folder(spark, str(tmp_path), store_id=3).orderBy("receipt_number").collect()
+    assert {c: a[c] for c in first} == first
+    assert (a.store_id, a.export_file, a.status) == (3, "receipts_3_2025-03.csv", None)
+    assert (b.receipt_number, b.customer_name, b.comment, b.export_file) == ("3-2", "Bo", None, "receipts_3_2025-04.csv")
+
+
+def test_receipt_csv_without_a_column_fails(spark, tmp_path):
+    write_csv(tmp_path / "receipts_3_2025-03.csv", NEEDED_HEADERS[1:], {"receipt_number": "3-1"})
+    with pytest.raises(Exception, match="lacks the columns Date"):
+        read_receipt_csv_folder(spark, str(tmp_path)).collect()
 
 
 def test_sale_times_ignore_clock_changes(spark):
