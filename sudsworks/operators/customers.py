@@ -13,6 +13,8 @@ month) and only then use windows partitioned by name or month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,31 +26,52 @@ TOTAL = "decimal(28,2)"
 PROMO_CYCLE = 10
 
 
-def customer_profiles(receipts: DataFrame, promo_cycle: int = PROMO_CYCLE) -> DataFrame:
-    """Per customer name: spend, discounts, loads, visits, tenure, lifetime value, loads until the reward.
-
-    ``tenure`` counts whole 24-hour periods from first to last visit.
-    ``loads_until_promo`` is ``cycle - (loads mod cycle)``, so 1 to ``cycle``, never 0.
-    """
-    prof = receipts.groupBy("customer_name").agg(
+def customer_visits(receipts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sums, bounds and days of each customer's receipts; such rows can be added up further."""
+    return receipts.groupBy(*by, "customer_name").agg(
         sum_or_zero(F.col("gross_sales"), TOTAL).alias("total_spent"),
-        F.avg(F.col("gross_sales").cast("double")).alias("mean_transaction_value"),
         sum_or_zero(F.col("discounts"), TOTAL).alias("total_discount"),
         sum_or_zero(F.col("n_fold"), "bigint").alias("total_loads"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.min("timestamp").alias("first_visit"),
         F.max("timestamp").alias("last_visit"),
-        F.sort_array(F.collect_set(F.to_date("timestamp"))).alias("visits"),
+        F.collect_set(F.to_date("timestamp")).alias("visits"),
+    )
+
+
+def add_up_visits(parts: DataFrame) -> DataFrame:
+    """One row per customer from the ``customer_visits`` of separate groups of receipts."""
+    return parts.groupBy("customer_name").agg(
+        *[F.sum(c).cast(TOTAL).alias(c) for c in ("total_spent", "total_discount")],
+        *[F.sum(c).alias(c) for c in ("total_loads", "n_transactions")],
+        F.min("first_visit").alias("first_visit"),
+        F.max("last_visit").alias("last_visit"),
+        F.array_distinct(F.flatten(F.collect_list("visits"))).alias("visits"),
     )
-    return prof.select(
-        "customer_name", "total_spent", "mean_transaction_value", "total_discount", "total_loads",
-        "n_transactions", "first_visit", "last_visit", "visits",
+
+
+def described_profiles(visits: DataFrame, promo_cycle: int = PROMO_CYCLE) -> DataFrame:
+    """Profiles from one ``customer_visits`` row per customer."""
+    return visits.select(
+        "customer_name", "total_spent",
+        (F.col("total_spent").cast("double") / F.col("n_transactions")).alias("mean_transaction_value"),
+        "total_discount", "total_loads", "n_transactions", "first_visit", "last_visit",
+        F.sort_array("visits").alias("visits"),
         F.timestamp_diff("DAY", F.col("first_visit"), F.col("last_visit")).cast("bigint").alias("tenure"),
         (F.col("total_spent") - F.col("total_discount")).cast(TOTAL).alias("lifetime_value"),
         (F.lit(promo_cycle) - F.pmod(F.col("total_loads"), F.lit(promo_cycle))).cast("int").alias("loads_until_promo"),
     )
 
 
+def customer_profiles(receipts: DataFrame, promo_cycle: int = PROMO_CYCLE) -> DataFrame:
+    """Per customer name: spend, discounts, loads, visits, tenure, lifetime value, loads until the reward.
+
+    ``tenure`` counts whole 24-hour periods from first to last visit.
+    ``loads_until_promo`` is ``cycle - (loads mod cycle)``, so 1 to ``cycle``, never 0.
+    """
+    return described_profiles(customer_visits(receipts), promo_cycle)
+
+
 def promo_due_customers(profiles: DataFrame) -> DataFrame:
     """Named customers one folded load away from their loyalty reward."""
     return profiles.filter((F.col("loads_until_promo") == 1) & F.col("customer_name").isNotNull()).select(

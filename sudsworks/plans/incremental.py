@@ -1,139 +1,138 @@
-"""Incremental upserts of newly arrived export files into stored tables.
-
-A merged table is kept as a log of cleaned batches plus a ledger of the export
-files each batch merged. Writing a batch costs the batch, not the table: its
-cleaned rows go to their own folder (``batch=<id>``), and only then are its
-files added to the ledger, which is the commit. Reading the table takes, per
-key, the row from the greatest export file among committed batches, so
-
-* merging a batch twice changes nothing (the same rows win again),
-* a batch interrupted before its ledger entry is redone on resume, its folder
-  overwritten, so no row is lost or doubled,
-* files already in the ledger are skipped.
+"""Incremental upserts of newly arrived export files into stored, partitioned tables.
+
+Receipts are stored by month of sale, customers by a hash of their id. A merge cleans all new
+files in one pass, reads only the partitions that they touch, keeps each key's row from the
+greatest export file, and overwrites those partitions. It takes three steps:
+
+1. the new content of the touched partitions goes to a folder of its own, then the names of its files,
+2. Spark overwrites the partitions from there, those of derived tables too,
+3. the file names join the list of merged files.
+
+A merge stopped in the first step has changed nothing; one stopped later is finished, from what the
+first step wrote, before the next begins. Each step can run again without harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from sudsworks.functions import month_of
 from sudsworks.operators import cleaning
 from sudsworks.plans.warehouse import merged_folder
 from sudsworks.sources import read_customer_exports, read_pos_receipts
 
-LEDGER_SCHEMA = "batch_id string, export_file string"
+CUSTOMER_PARTS = 16
+
 
+class UpsertTable:
+    """A stored table with one row for each ``key``, in partitions named by the column ``part``.
 
-class MergeLog:
-    """A keyed table stored as committed batches of rows tagged with their export file."""
+    ``derived`` names further tables kept beside it: each function takes the rows of some
+    partitions and returns what its own partitions of the same names hold.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.columns = list(columns)
+    def __init__(self, spark: SparkSession, path: str, key: str, part: Column,
+                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None):
+        self.spark, self.path, self.key, self.part = spark, path.rstrip("/"), key, part
+        self.tables = {"rows": lambda rows: rows, **(derived or {})}
 
-    def ledger(self) -> DataFrame:
+    def _read(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/_ledger")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-
-    def merged_files(self) -> set[str]:
-        # one row per merged export file: the file list is metadata, not data
-        return {r["export_file"] for r in self.ledger().select("export_file").distinct().collect()}
-
-    def write_batch(self, batch_id: str, rows: DataFrame, files: Sequence[str]) -> None:
-        """Write one batch's cleaned rows, then commit it by adding its files to the ledger."""
-        rows.select(*self.columns, "export_file").write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        entries = self.spark.createDataFrame([(batch_id, f) for f in files], LEDGER_SCHEMA)
-        entries.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_ledger/batch={batch_id}")
-
-    def committed_rows(self) -> DataFrame | None:
-        ids = sorted({r["batch_id"] for r in self.ledger().select("batch_id").distinct().collect()})
-        if not ids:
-            return None
-        paths = [f"{self.path}/batch={i}" for i in ids]
-        return self.spark.read.option("basePath", self.path).parquet(*paths)
-
-    def current(self) -> DataFrame | None:
-        """The table: per key, the row from the greatest export file (with that file)."""
-        rows = self.committed_rows()
-        if rows is None:
+            return self.spark.read.parquet(f"{self.path}/{name}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        latest = cleaning.keep_latest(rows, self.key, [F.col("export_file").desc(), F.col("batch").desc()])
-        return latest.select(*self.columns, "export_file")
-
-    def table(self) -> DataFrame | None:
-        cur = self.current()
-        return None if cur is None else cur.select(*self.columns)
 
-
-def ordered_export_files(raw: DataFrame) -> list[str]:
-    """Export files in arrival order: by production time, then file name."""
-    files = raw.groupBy("export_file").agg(F.min("exported_at").alias("exported_at")) \
-        if "exported_at" in raw.columns else raw.select("export_file").distinct().withColumn("exported_at", F.lit(None))
-    return [r["export_file"] for r in files.orderBy("exported_at", "export_file").collect()]
-
-
-def merge_batches(log: MergeLog, raw: DataFrame, clean: Callable[[DataFrame], DataFrame],
-                  files_per_batch: int) -> DataFrame | None:
-    """Merge not-yet-merged export files of ``raw`` into ``log``, ``files_per_batch`` at a time."""
-    done = log.merged_files()
-    todo = [f for f in ordered_export_files(raw) if f not in done]
-    batches = [todo[i:i + files_per_batch] for i in range(0, len(todo), files_per_batch)]
-    for files in batches:
-        batch_id = f"{files[0]}-{len(files)}".replace("/", "_").replace("=", "_")
-        log.write_batch(batch_id, clean(raw.filter(F.col("export_file").isin(files))), files)
-    return log.table()
+    def table(self, name: str = "rows") -> DataFrame | None:
+        """The live rows of the table, or of a derived one; None before the first merge."""
+        stored = self._read(name)
+        return None if stored is None else stored.filter("live").drop("live")
+
+    def unmerged(self, raw: DataFrame) -> DataFrame:
+        """The lines of ``raw`` whose export file was not merged yet."""
+        self.finish()
+        done = self._read("merged_files")
+        return raw if done is None else raw.join(done, "export_file", "left_anti")
+
+    def merge(self, rows: DataFrame, files: DataFrame) -> None:
+        """Upsert ``rows`` (one for each key, with their ``export_file``); ``files`` lists the export files they come from."""
+        self.finish()
+        new = rows.withColumn("part", self.part).persist()
+        touched, stored = new.select("part"), self.table()
+        if stored is not None:
+            # a receipt whose date was corrected may leave another partition
+            touched = touched.union(stored.select(self.key, "part").join(new.select(self.key), self.key, "left_semi").select("part"))
+        parts = [r.part for r in touched.distinct().collect()]  # months of trading, or hash values
+        if parts:
+            if stored is not None:
+                both = stored.filter(F.col("part").isin(parts)).unionByName(new)
+                new_rows = cleaning.keep_latest(both, self.key, [F.col("export_file").desc()])
+            else:
+                new_rows = new
+            # a row that is not live stands in each partition, so that one left empty is overwritten as well
+            marks = self.spark.createDataFrame([(p,) for p in parts], new.select("part").schema)
+            marked = new_rows.withColumn("live", F.lit(True)).unionByName(marks.withColumn("live", F.lit(False)), allowMissingColumns=True)
+            marked.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/pending")
+        batch = files.select("export_file").distinct().withColumn("batch", F.lit(uuid.uuid4().hex)).withColumn("changes", F.lit(bool(parts)))
+        batch.write.mode("overwrite").parquet(f"{self.path}/pending_files")
+        new.unpersist()
+        self.finish()
+
+    def finish(self) -> None:
+        """Overwrite the partitions of a merge that is prepared but not listed yet, if there is one."""
+        batch, done = self._read("pending_files"), self._read("merged_files")
+        if batch is not None and done is not None:
+            batch = batch.join(done, "batch", "left_anti")
+        first = batch.first() if batch is not None else None
+        if first is None:
+            return
+        if first.changes:
+            pending = self._read("pending")
+            marks, rows = pending.filter("not live").select("part", "live"), pending.filter("live").drop("live")
+            for name, derive in self.tables.items():
+                marked = derive(rows).withColumn("live", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+                marked.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{self.path}/{name}")
+        batch.select("batch", "export_file").write.mode("append").parquet(f"{self.path}/merged_files")
 
 
 def clean_receipt_batch(raw: DataFrame) -> DataFrame:
-    """Clean one batch of receipt lines as the full load does, keeping the winning export file."""
+    """Clean receipt lines as the full load does, keeping the winning export file."""
     lines = cleaning.latest_receipt_lines(cleaning.count_items(cleaning.drop_cancelled(raw)))
     return cleaning.type_receipt_lines(lines, extra=["export_file"])
 
 
-def receipts_log(spark: SparkSession, store: str) -> MergeLog:
-    return MergeLog(spark, store, "receipt_id", cleaning.RECEIPT_COLUMNS)
-
+def receipts_table(spark: SparkSession, path: str, derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> UpsertTable:
+    """Clean receipts by month of sale."""
+    return UpsertTable(spark, path, "receipt_id", month_of(F.col("timestamp")), derived)
 
-def customers_log(spark: SparkSession, store: str) -> MergeLog:
-    return MergeLog(spark, store, "customer_id", cleaning.CUSTOMER_COLUMNS)
 
+def merge_receipt_exports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the receipt export files not yet merged into the stored receipts, and return these.
 
-def merge_receipt_exports(spark: SparkSession, data_dir: str, store: str | None = None,
-                          files_per_batch: int = 8) -> DataFrame:
-    """Upsert receipt export files not yet merged into the stored receipts, batch by batch.
-
-    ``store`` is the merged table's folder; rerunning with the same folder
-    resumes and skips merged files. By default it lies in the warehouse, one for
-    each ``data_dir``.
+    ``store`` is the merged table's folder. By default it lies in the warehouse, one for each ``data_dir``.
     """
-    log = receipts_log(spark, store or merged_folder(spark, "receipts", data_dir))
-    out = merge_batches(log, read_pos_receipts(spark, data_dir), clean_receipt_batch, files_per_batch)
-    if out is None:
-        return spark.createDataFrame([], cleaning.clean_receipts(read_pos_receipts(spark, data_dir)).schema)
-    return out
-
-
-def clean_customer_batch(raw: DataFrame) -> DataFrame:
-    return cleaning.clean_customers(raw, extra=["export_file"])
+    table = receipts_table(spark, store or merged_folder(spark, "receipts", data_dir))
+    raw = table.unmerged(read_pos_receipts(spark, data_dir))
+    table.merge(clean_receipt_batch(raw), raw)
+    stored = table.table()
+    return (clean_receipt_batch(raw).limit(0) if stored is None else stored).select(*cleaning.RECEIPT_COLUMNS)
 
 
-def merge_customer_exports(spark: SparkSession, data_dir: str, store: str | None = None,
-                           files_per_batch: int = 6) -> DataFrame:
-    """Upsert customer snapshots not yet merged into the stored customers, a few snapshots at a time.
+def merge_customer_exports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the customer snapshots not yet merged into the stored customers, and return these.
 
     ``store`` works as in ``merge_receipt_exports``.
     """
-    log = customers_log(spark, store or merged_folder(spark, "customers", data_dir))
-    raw = read_customer_exports(spark, data_dir)
-    out = merge_batches(log, raw, clean_customer_batch, files_per_batch)
-    if out is None:
-        return spark.createDataFrame([], "customer_id string, customer_name string, email string, "
-                                         "phone string, address string")
-    return out
+    path = store or merged_folder(spark, "customers", data_dir)
+    table = UpsertTable(spark, path, "customer_id", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_PARTS)))
+    raw = table.unmerged(read_customer_exports(spark, data_dir))
+    clean = cleaning.clean_customers(raw, extra=["export_file"])
+    table.merge(clean, raw)
+    stored = table.table()
+    return (clean.limit(0) if stored is None else stored).select(*cleaning.CUSTOMER_COLUMNS)

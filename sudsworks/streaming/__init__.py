@@ -1,5 +1,5 @@
 """Streaming ingest of receipt exports and the tables kept current from it."""
 
-from sudsworks.streaming.receipts import KeyedChangelog, ReceiptIngest, receipt_stream, store_daily_revenue
+from sudsworks.streaming.receipts import ReceiptIngest, receipt_stream, store_daily_revenue
 
-__all__ = ["KeyedChangelog", "ReceiptIngest", "receipt_stream", "store_daily_revenue"]
+__all__ = ["ReceiptIngest", "receipt_stream", "store_daily_revenue"]

@@ -1,172 +1,82 @@
 """Structured Streaming ingest of receipt exports, with derived tables kept current.
 
-Export files land in a folder as they are produced (one Parquet or CSV file per
-store and month, in the raw ``pos_receipts`` layout). A file-source stream
-reads them with the declared schema; each micro-batch is cleaned exactly as
-the full load cleans it, and ``foreachBatch`` upserts it:
-
-* the clean receipts are a ``MergeLog``: the epoch's cleaned rows go to
-  ``batch=epoch-<n>`` and its files to the ledger. A replayed epoch (after a
-  crash between the write and Spark's commit) overwrites its own folder, so no
-  row is doubled; Spark's checkpoint records which files were read, so a
-  restart resumes where it stopped. Lines are never dropped for lateness: a
-  late line simply takes part in the upsert by export file.
-* derived tables (per store-day revenue, per customer profiles) are keyed
-  changelogs. Each epoch recomputes only the keys its receipts touch, both
-  for the receipt's new line and for any line it replaced, from the current
-  clean receipts, and writes them (or a tombstone when a key lost all its
-  rows) under ``epoch=<n>``. Reading takes each key's newest epoch.
-
-A line that fails validation (an unreadable time or amount, an unknown
-payment type) fails the batch and so stops the stream; it is never skipped.
+Export files land in a folder as they are produced, in the raw ``pos_receipts`` layout. A
+file-source stream reads them with the declared schema; each micro-batch is cleaned exactly as
+the full load cleans it, and ``foreachBatch`` upserts it into the stored receipts. These lie by month of
+sale, and so do the tables derived from them: an upsert reads and rewrites only the months
+whose receipts arrived, and a late line simply takes part in the upsert of its month.
+
+Spark's checkpoint records which files were read, so a restart resumes where the stream stopped; a batch
+that runs again changes nothing. A line that fails validation (an unreadable time or amount,
+an unknown payment type) fails the batch and so stops the stream; it is never skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from sudsworks.functions import count_distinct_with_null
 from sudsworks.operators import cleaning
-from sudsworks.operators.customers import customer_profiles
-from sudsworks.plans.incremental import MergeLog, clean_receipt_batch
+from sudsworks.operators.customers import add_up_visits, customer_visits, described_profiles
+from sudsworks.plans.incremental import clean_receipt_batch, receipts_table
 from sudsworks.schemas import POS_RECEIPTS
 
 TOTAL = "decimal(28,2)"
 
 
-def receipt_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None,
-                   file_format: str = "parquet") -> DataFrame:
-    """Stream of raw receipt export lines from the files landing in ``landing_dir``."""
+def receipt_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw receipt export lines from the Parquet files landing in ``landing_dir``."""
     reader = spark.readStream.schema(POS_RECEIPTS).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_format == "csv":
-        reader = reader.option("header", "true").option("escape", '"')
-    return reader.format(file_format).load(landing_dir)
+    return reader.parquet(landing_dir)
 
 
-class KeyedChangelog:
-    """A table of rows keyed by ``key``, written as per-epoch changes; the newest epoch wins."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Sequence[str]):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = list(key)
-        self.columns = list(columns)
-
-    def write(self, epoch: int, rows: DataFrame) -> None:
-        rows.select(*self.columns, "_deleted").write.mode("overwrite").parquet(f"{self.path}/epoch={epoch:010d}")
-
-    def table(self) -> DataFrame | None:
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-        latest = cleaning.keep_latest(rows, self.key, [F.col("epoch").desc()])
-        return latest.filter(~F.col("_deleted")).select(*self.columns)
-
-
-def _null_safe_semi(left: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    renamed = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left_semi")
-
-
-def _with_tombstones(affected: DataFrame, fresh: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fresh rows for the affected keys, and a deleted marker for keys that have none left."""
-    gone = _anti(affected, fresh, key)
-    blanks = [F.lit(None).cast(fresh.schema[c].dataType).alias(c) for c in columns if c not in key]
-    deleted = gone.select(*key, *blanks, F.lit(True).alias("_deleted"))
-    return fresh.select(*columns, F.lit(False).alias("_deleted")).unionByName(deleted.select(*columns, "_deleted"))
-
-
-def _anti(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key])
-    cond = None
-    for k in key:
-        term = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, "left_anti")
-
-
-def _touched_keys(log: MergeLog, batch_ids: DataFrame, key_exprs: dict[str, Column]) -> DataFrame:
-    """Keys of every stored version of the receipts in this batch (new lines and the lines they replace)."""
-    versions = log.committed_rows().join(batch_ids, "receipt_id", "left_semi")
-    return versions.select(*[e.alias(k) for k, e in key_exprs.items()]).distinct()
-
-
-def store_daily_revenue(receipts: DataFrame) -> DataFrame:
+def store_daily_revenue(receipts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per store and day: revenue, receipts and customers (walk-ins as one)."""
-    return receipts.groupBy("store_id", F.to_date("timestamp").alias("day")).agg(
+    return receipts.groupBy(*by, "store_id", F.to_date("timestamp").alias("day")).agg(
         F.sum("gross_sales").cast(TOTAL).alias("revenue"),
         F.count(F.lit(1)).alias("n_receipts"),
         count_distinct_with_null(F.col("customer_name")).alias("n_customers"),
     )
 
 
-DAILY_COLUMNS = ("store_id", "day", "revenue", "n_receipts", "n_customers")
-PROFILE_COLUMNS = ("customer_name", "total_spent", "mean_transaction_value", "total_discount", "total_loads",
-                   "n_transactions", "first_visit", "last_visit", "visits", "tenure", "lifetime_value",
-                   "loads_until_promo")
-
-
 class ReceiptIngest:
-    """Clean receipts plus optional derived tables, all kept under one state folder."""
+    """Clean receipts, revenue per store and day, and customer profiles, all kept under ``state_dir``.
 
-    def __init__(self, spark: SparkSession, state_dir: str, daily: bool = False, profiles: bool = False):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.receipts = MergeLog(spark, f"{self.state_dir}/receipts", "receipt_id", cleaning.RECEIPT_COLUMNS)
-        self.daily = KeyedChangelog(spark, f"{self.state_dir}/store_daily_revenue", ["store_id", "day"],
-                                    DAILY_COLUMNS) if daily else None
-        self.profiles = KeyedChangelog(spark, f"{self.state_dir}/customer_profiles", ["customer_name"],
-                                       PROFILE_COLUMNS) if profiles else None
+    Profiles are stored as one row per customer and month, and added up when they are read.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir.rstrip("/")
+        self.receipts = receipts_table(spark, f"{self.state_dir}/receipts", {
+            "store_days": lambda rows: store_daily_revenue(rows, by=["part"]),
+            "customer_months": lambda rows: customer_visits(rows, by=["part"]),
+        })
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
-        """``foreachBatch`` body: merge the epoch's lines, then refresh the touched derived keys."""
-        cleaned = clean_receipt_batch(batch)
-        # the epoch's export file names: one row per file, metadata only
-        files = [r["export_file"] for r in batch.select("export_file").distinct().collect()]
-        batch_id = f"epoch-{epoch:010d}"
-        self.receipts.write_batch(batch_id, cleaned, files)
-        if self.daily is None and self.profiles is None:
-            return
-        ids = self.spark.read.parquet(f"{self.receipts.path}/batch={batch_id}").select("receipt_id").distinct()
-        current = self.receipts.table()
-        if self.daily is not None:
-            keys = _touched_keys(self.receipts, ids, {"store_id": F.col("store_id"),
-                                                      "day": F.to_date("timestamp")})
-            same_day = current["store_id"].eqNullSafe(keys["store_id"]) & (F.to_date(current["timestamp"]) == keys["day"])
-            touched = current.join(keys, same_day, "left_semi")
-            self.daily.write(epoch, _with_tombstones(keys, store_daily_revenue(touched), ["store_id", "day"],
-                                                     DAILY_COLUMNS))
-        if self.profiles is not None:
-            keys = _touched_keys(self.receipts, ids, {"customer_name": F.col("customer_name")})
-            touched = _null_safe_semi(current, keys, ["customer_name"])
-            self.profiles.write(epoch, _with_tombstones(keys, customer_profiles(touched), ["customer_name"],
-                                                        PROFILE_COLUMNS))
-
-    def start(self, landing_dir: str, checkpoint_dir: str, files_per_trigger: int | None = None,
-              available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
+        """``foreachBatch`` body: merge the lines of one micro-batch."""
+        self.receipts.merge(clean_receipt_batch(batch), batch)
+
+    def start(self, landing_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with ``available_now`` it stops once every landed file is processed."""
-        writer = receipt_stream(self.spark, landing_dir, files_per_trigger, file_format).writeStream.foreachBatch(
-            self.upsert).option("checkpointLocation", checkpoint_dir)
+        writer = receipt_stream(self.spark, landing_dir, files_per_trigger).writeStream.foreachBatch(self.upsert).option(
+            "checkpointLocation", f"{self.state_dir}/checkpoint")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def receipts_table(self) -> DataFrame | None:
-        return self.receipts.table()
+        stored = self.receipts.table()
+        return None if stored is None else stored.select(*cleaning.RECEIPT_COLUMNS)
 
     def daily_table(self) -> DataFrame | None:
-        return None if self.daily is None else self.daily.table()
+        stored = self.receipts.table("store_days")
+        return None if stored is None else stored.drop("part")
 
     def profiles_table(self) -> DataFrame | None:
-        return None if self.profiles is None else self.profiles.table()
+        stored = self.receipts.table("customer_months")
+        return None if stored is None else described_profiles(add_up_visits(stored))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sudsworks.operators import cleaning
@@ -20,70 +20,73 @@ def same_rows(a, b) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_receipt_merge_resumes_and_is_idempotent(spark, small_dir, monkeypatch):
-    store = tempfile.mkdtemp(prefix="merge-")
-    clean, calls = incremental.clean_receipt_batch, []
+def land(raw, folder, condition):
+    raw.filter(condition).write.parquet(folder)
 
-    def fails_in_third_batch(raw):
-        calls.append(1)
-        if len(calls) == 3:
+
+def early_exports(spark, small_dir, folder):
+    """A data folder with only those receipt exports made before 2026."""
+    raw = read_pos_receipts(spark, small_dir)
+    land(raw, f"{folder}/early/pos_receipts.parquet", "exported_at < '2026-01-01'")
+    return f"{folder}/early"
+
+
+@pytest.mark.parametrize("stop_at", ["pending_files", "rows", "merged_files"])
+def test_interrupted_merge_is_finished(spark, small_dir, tmp_path, monkeypatch, stop_at):
+    early, store = early_exports(spark, small_dir, tmp_path), f"{tmp_path}/store"
+    incremental.merge_receipt_exports(spark, early, store)
+    write = DataFrameWriter.parquet
+
+    def stops(self, path, *args, **kwargs):
+        if path.endswith(f"store/{stop_at}"):
             raise InterruptedError
-        return clean(raw)
+        return write(self, path, *args, **kwargs)
 
     with monkeypatch.context() as m, pytest.raises(InterruptedError):
-        m.setattr(incremental, "clean_receipt_batch", fails_in_third_batch)
-        incremental.merge_receipt_exports(spark, small_dir, store, files_per_batch=3)
-    log = incremental.receipts_log(spark, store)
-    assert len(log.merged_files()) == 6
-    out = incremental.merge_receipt_exports(spark, small_dir, store, files_per_batch=3)
-    assert same_rows(out, clean_receipts(spark, small_dir))
-    # merging a batch again changes nothing
-    raw = read_pos_receipts(spark, small_dir)
-    files = sorted(log.merged_files())[:4]
-    log.write_batch("again", incremental.clean_receipt_batch(raw.filter(F.col("export_file").isin(files))), files)
-    assert same_rows(log.table(), clean_receipts(spark, small_dir))
+        m.setattr(DataFrameWriter, "parquet", stops)
+        incremental.merge_receipt_exports(spark, small_dir, store)
+    assert same_rows(incremental.merge_receipt_exports(spark, small_dir, store), clean_receipts(spark, small_dir))
 
 
-def test_second_merge_finds_nothing_new(spark, small_dir, monkeypatch):
-    first = incremental.merge_customer_exports(spark, small_dir).count()
+def test_second_merge_writes_no_rows(spark, small_dir, tmp_path, monkeypatch):
+    first = incremental.merge_customer_exports(spark, small_dir, f"{tmp_path}/store").count()
+    write = DataFrameWriter.parquet
 
-    def fails(*_):
-        raise AssertionError("merged a file twice")
+    def only_lists(self, path, *args, **kwargs):
+        assert path.endswith("_files")
+        return write(self, path, *args, **kwargs)
 
-    monkeypatch.setattr(incremental.MergeLog, "write_batch", fails)
-    assert incremental.merge_customer_exports(spark, small_dir).count() == first
+    monkeypatch.setattr(DataFrameWriter, "parquet", only_lists)
+    assert incremental.merge_customer_exports(spark, small_dir, f"{tmp_path}/store").count() == first
 
 
-def test_customer_merge_equals_full_load(spark, odd_dir):
-    store = tempfile.mkdtemp(prefix="merge-")
-    out = incremental.merge_customer_exports(spark, odd_dir, store, files_per_batch=5)
-    assert same_rows(out, clean_customers(spark, odd_dir))
+def test_customer_merge_equals_full_load(spark, odd_dir, tmp_path):
+    assert same_rows(incremental.merge_customer_exports(spark, odd_dir, str(tmp_path)), clean_customers(spark, odd_dir))
 
 
-def land(spark, raw, folder, files):
-    for f in files:
-        raw.filter(F.col("export_file") == f).coalesce(1).write.parquet(os.path.join(folder, f))
+def test_receipt_moved_to_another_month_is_not_doubled(spark, small_dir, tmp_path):
+    line = read_pos_receipts(spark, small_dir).filter("status = 'Closed'").limit(1)
+    ingest = ReceiptIngest(spark, str(tmp_path))
+    for file, date in (("a_1", "1/31/25 9:00 PM"), ("a_2", "2/1/25 9:00 PM"), ("a_1", "1/31/25 9:00 PM")):
+        ingest.upsert(line.withColumn("export_file", F.lit(file)).withColumn("date_text", F.lit(date)), 0)
+    assert [str(r.timestamp) for r in ingest.receipts_table().collect()] == ["2025-02-01 21:00:00"]
+    assert [str(r.day) for r in ingest.daily_table().collect()] == ["2025-02-01"]
+    assert [r.n_transactions for r in ingest.profiles_table().collect()] == [1]
 
 
-def test_stream_survives_restarts(spark, small_dir):
-    raw = read_pos_receipts(spark, small_dir)
-    files = incremental.ordered_export_files(raw)
-    run = tempfile.mkdtemp(prefix="stream-")
-    landing, ckpt = f"{run}/landing", f"{run}/checkpoint"
-    ingest = ReceiptIngest(spark, f"{run}/state", daily=True, profiles=True)
-    half = len(files) // 2
-    land(spark, raw, landing, files[:half])
-    ingest.start(landing, ckpt, files_per_trigger=2).awaitTermination()
+def test_stream_survives_restarts(spark, small_dir, tmp_path):
+    raw, landing = read_pos_receipts(spark, small_dir), f"{tmp_path}/landing"
+    ingest = ReceiptIngest(spark, f"{tmp_path}/state")
+    land(raw, f"{landing}/early", "exported_at < '2026-01-01'")
+    ingest.start(landing).awaitTermination()
     # a restart on the same checkpoint with more files resumes where it stopped
-    land(spark, raw, landing, files[half:])
-    ingest.start(landing, ckpt, files_per_trigger=3).awaitTermination()
-    ingest.start(landing, ckpt).awaitTermination()
+    land(raw, f"{landing}/late", "exported_at >= '2026-01-01'")
+    ingest.start(landing).awaitTermination()
+    ingest.start(landing).awaitTermination()
     expected = cleaning.clean_receipts(raw)
     assert same_rows(ingest.receipts_table(), expected)
     assert same_rows(ingest.daily_table(), store_daily_revenue(expected))
-    assert same_rows(ingest.profiles_table().drop("visits"), customer_profiles(expected).drop("visits"))
-    visits = {r.customer_name: r.visits for r in ingest.profiles_table().collect()}
-    assert visits == {r.customer_name: r.visits for r in customer_profiles(expected).collect()}
+    assert same_rows(ingest.profiles_table(), customer_profiles(expected))
 
 
 def test_stream_fails_on_a_bad_line(spark, small_dir):
@@ -92,7 +95,7 @@ def test_stream_fails_on_a_bad_line(spark, small_dir):
     bad = raw.limit(1).withColumn("gross_sales", F.lit("twelve")).withColumn("status", F.lit("Closed"))
     run = tempfile.mkdtemp(prefix="stream-")
     bad.write.parquet(f"{run}/landing/bad")
-    q = ReceiptIngest(spark, f"{run}/state").start(f"{run}/landing", f"{run}/checkpoint")
+    q = ReceiptIngest(spark, f"{run}/state").start(f"{run}/landing")
     try:
         q.awaitTermination()
         failed = False
