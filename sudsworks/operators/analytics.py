@@ -14,12 +14,14 @@ iteration and a fitted model's coefficients.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sudsworks.functions import month_of, normalise_name, normalise_phone
 from sudsworks.operators.graph import connected_components, spread_join
+from sudsworks.plans.warehouse import new_run_folder
 
 TOTAL = "decimal(28,2)"
 
@@ -145,45 +147,43 @@ def customer_segments(receipts: DataFrame, as_of=None, accuracy: int = 10000) ->
 FEATURES = ("recency_days", "frequency", "log_monetary", "tenure_days", "mean_gap_days", "recent_visits")
 
 
-def visit_features(receipts: DataFrame, cutoff) -> DataFrame:
-    """Per named customer, features of the visit history strictly before ``cutoff`` (a date)."""
-    cut = F.lit(cutoff).cast("date")
-    past = receipts.filter(F.col("customer_name").isNotNull() & (F.to_date("timestamp") < cut))
-    per = past.groupBy("customer_name").agg(
-        F.min(F.to_date("timestamp")).alias("first_day"),
-        F.max(F.to_date("timestamp")).alias("last_day"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum(F.col("gross_sales").cast("double")).alias("monetary"),
-        F.count_if(F.to_date("timestamp") >= F.date_sub(cut, 90)).alias("recent_visits"),
-    )
+def visit_days(receipts: DataFrame) -> DataFrame:
+    """Receipts reduced to one row per customer (walk-ins as one) and day."""
+    return receipts.groupBy("customer_name", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("gross_sales").cast("double").alias("spent"))
+
+
+def churn_states(days: DataFrame, cutoffs: Sequence[dt.date], horizon_days: int = 60, active_days: int = 180) -> DataFrame:
+    """Each named customer as known at each of the ``cutoffs``, if active in the ``active_days`` before it.
+
+    Features use days strictly before the cut-off. ``label`` is 1 for those without a visit in the
+    ``horizon_days`` from then on; it means nothing for a cut-off whose horizon is not over.
+    """
+    cut, day = F.col("as_of"), F.col("day")
+    rows = days.filter(F.col("customer_name").isNotNull()).withColumn("as_of", F.explode(F.array(*[F.lit(c) for c in cutoffs])))
+    past = day < cut
+    per = rows.filter(day < F.date_add(cut, horizon_days)).groupBy("as_of", "customer_name").agg(
+        F.min(F.when(past, day)).alias("first_day"),
+        F.max(F.when(past, day)).alias("last_day"),
+        F.sum(F.when(past, F.col("n"))).alias("n"),
+        F.sum(F.when(past, F.col("spent"))).alias("spent"),
+        F.sum(F.when(past & (day >= F.date_sub(cut, 90)), F.col("n")).otherwise(0)).alias("recent"),
+        F.min(F.when(past, 1.0).otherwise(0.0)).alias("label"),
+    ).filter(F.datediff(cut, "last_day") <= active_days)
     tenure = F.datediff("last_day", "first_day")
     return per.select(
+        "as_of",
         "customer_name",
         F.datediff(cut, "last_day").cast("double").alias("recency_days"),
-        F.col("frequency").cast("double").alias("frequency"),
-        F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("log_monetary"),
+        F.col("n").cast("double").alias("frequency"),
+        F.log1p(F.greatest(F.col("spent"), F.lit(0.0))).alias("log_monetary"),
         tenure.cast("double").alias("tenure_days"),
-        (tenure / F.greatest(F.col("frequency") - 1, F.lit(1))).cast("double").alias("mean_gap_days"),
-        F.col("recent_visits").cast("double").alias("recent_visits"),
+        (tenure / F.greatest(F.col("n") - 1, F.lit(1))).cast("double").alias("mean_gap_days"),
+        F.col("recent").cast("double").alias("recent_visits"),
+        "label",
     )
 
 
-def returned_within(receipts: DataFrame, start, days: int) -> DataFrame:
-    """Named customers with a receipt in ``[start, start + days)``."""
-    s = F.lit(start).cast("date")
-    d = F.to_date("timestamp")
-    return receipts.filter(F.col("customer_name").isNotNull() & (d >= s) & (d < F.date_add(s, days))).select(
-        "customer_name").distinct().withColumn("returned", F.lit(1.0))
-
-
-def churn_training_set(receipts: DataFrame, cutoff, horizon_days: int = 60, active_days: int = 180) -> DataFrame:
-    """Customers active in the ``active_days`` before ``cutoff``, labelled 1 when they did not return."""
-    feats = visit_features(receipts, cutoff).filter(F.col("recency_days") <= active_days)
-    back = returned_within(receipts, cutoff, horizon_days)
-    return feats.join(back, "customer_name", "left").withColumn(
-        "label", F.when(F.col("returned").isNull(), 1.0).otherwise(0.0)).drop("returned")
-
-
 def fit_churn_model(train: DataFrame):
     """Logistic regression on standardised visit features (Spark MLlib)."""
     from pyspark.ml import Pipeline
@@ -197,25 +197,29 @@ def fit_churn_model(train: DataFrame):
     ]).fit(train)
 
 
-def churn_risk_scores(receipts: DataFrame, horizon_days: int = 60, active_days: int = 180, as_of=None) -> DataFrame:
+def churn_risk_scores(receipts: DataFrame, horizon_days: int = 60, active_days: int = 180, as_of=None,
+                      past_cutoffs: int = 3) -> DataFrame:
     """Chance that each active customer does not return within ``horizon_days``.
 
-    The model learns from the state ``horizon_days`` before the last day (whose
-    outcome is known) and scores every customer active in the ``active_days``
-    before ``as_of`` (default: the day after the last receipt).
+    The model learns from the customers as they stood at ``past_cutoffs`` earlier dates, one horizon apart,
+    whose outcomes are known, and scores those active in the ``active_days`` before ``as_of``
+    (default: the day after the last receipt). Receipts are read once; what follows
+    works on customers' days, written to shared storage.
     """
-    if as_of is None:
-        last = receipts.agg(F.max(F.to_date("timestamp")).alias("d")).first()["d"]
-        as_of = last + dt.timedelta(days=1)
-    cutoff = as_of - dt.timedelta(days=horizon_days)
-    model = fit_churn_model(churn_training_set(receipts, cutoff, horizon_days, active_days))
-    now = visit_features(receipts, as_of).filter(F.col("recency_days") <= active_days)
-    scored = model.transform(now)
     from pyspark.ml.functions import vector_to_array
 
-    return scored.select(
+    spark, folder = receipts.sparkSession, new_run_folder(receipts.sparkSession, "churn")
+    visit_days(receipts).write.parquet(f"{folder}/days")
+    days = spark.read.parquet(f"{folder}/days")
+    if as_of is None:
+        as_of = (days.agg(F.max("day")).first()[0] or dt.date.today()) + dt.timedelta(days=1)
+    cutoffs = [as_of - dt.timedelta(days=horizon_days * k) for k in range(past_cutoffs + 1)]
+    churn_states(days, cutoffs, horizon_days, active_days).write.parquet(f"{folder}/states")
+    states = spark.read.parquet(f"{folder}/states")
+    now = F.col("as_of") == F.lit(as_of)
+    return fit_churn_model(states.filter(~now)).transform(states.filter(now)).select(
         "customer_name",
-        F.lit(as_of).cast("date").alias("as_of"),
+        "as_of",
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("n_visits"),
         vector_to_array("probability")[1].alias("churn_risk"),

@@ -131,17 +131,28 @@ def test_segments_cover_every_named_customer(receipts):
 def test_churn_model_beats_chance_on_held_out_period(receipts):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    last = receipts.agg(F.max(F.to_date("timestamp"))).first()[0]
+    days = analytics.visit_days(receipts).cache()
+    last = days.agg(F.max("day")).first()[0]
     test_cutoff = last + dt.timedelta(days=1) - dt.timedelta(days=60)
-    train_cutoff = test_cutoff - dt.timedelta(days=60)
-    model = analytics.fit_churn_model(analytics.churn_training_set(receipts, train_cutoff))
-    held_out = analytics.churn_training_set(receipts, test_cutoff)
+    model = analytics.fit_churn_model(analytics.churn_states(days, [test_cutoff - dt.timedelta(days=60)]))
+    held_out = analytics.churn_states(days, [test_cutoff])
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.7
     scores = analytics.churn_risk_scores(receipts).collect()
     assert scores and all(0.0 <= r.churn_risk <= 1.0 for r in scores)
 
 
+def test_churn_features_stop_at_the_cutoff(spark):
+    rows = [("Ana", dt.date(2025, 3, 1), 2, 50.0), ("Ana", dt.date(2025, 3, 11), 1, 20.0), ("Ana", dt.date(2025, 4, 1), 1, 9.0),
+            ("Bo", dt.date(2025, 3, 30), 1, 5.0), ("Cy", dt.date(2025, 4, 2), 1, 5.0), (None, dt.date(2025, 3, 1), 9, 1.0)]
+    days = spark.createDataFrame(rows, "customer_name string, day date, n long, spent double")
+    found = {r.customer_name: r for r in analytics.churn_states(days, [dt.date(2025, 4, 1)]).collect()}
+    assert found.keys() == {"Ana", "Bo"}
+    ana = found["Ana"]
+    assert (ana.recency_days, ana.frequency, ana.tenure_days, ana.mean_gap_days, ana.recent_visits, ana.label) == (21, 3, 10, 5, 3, 0)
+    assert found["Bo"].label == 1
+
+
 def test_forecast_beats_overall_mean_on_held_out_weeks(spark, mid_dir, receipts):
     daily = analytics.daily_store_revenue(receipts)
     last = daily.agg(F.max("day")).first()[0]
