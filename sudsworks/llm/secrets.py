@@ -70,7 +70,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """(start, kind number, end) of the fixed forms, and of the assigned literals that none of them covers."""
+    """(start, kind number, end) of the fixed forms, and of the assigned literals that these do not cover from start to end."""
     if not text:
         return [], []
     base = []
@@ -82,12 +82,19 @@ def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tup
     if b"x" * 32 in text.encode("utf-8", "replace").translate(HEX_MAP):
         base += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     base.sort()
-    more, ends, i = [], 0, 0
+    runs: list[list[int]] = []
+    for start, _, end in base:
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    more, reach, i = [], 0, 0
     for start, end in assigned_literals(text):
-        while i < len(base) and base[i][0] < end:
-            ends, i = max(ends, base[i][2]), i + 1
-        if ends <= start:
+        while i < len(runs) and runs[i][1] <= start:
+            i += 1
+        if end > reach and not (i < len(runs) and runs[i][0] <= start and end <= runs[i][1]):
             more.append((start, 3, end))
+            reach = end
     return base, more
 
 
