@@ -29,7 +29,17 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Turns hexadecimal digits into "x" and all other bytes into spaces, to see quickly whether a long run exists.
 HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]{0,99})["']?[ \t]{0,20}(?:=>|:=|=|:)[ \t]{0,20}(?:"([^"\n]{1,500})"|'([^'\n]{1,500})'|([^\s"',;]{1,500}))""", re.A)
+#: A whole PEM block, which may run over several lines and be quoted or indented.
+PEM = r"-----BEGIN [A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
+#: Literals have any length. What stands in quotes is only looked at, so that assignments inside it are found too; no
+#: two quoted literals of one kind overlap, and all parts are possessive, so the work grows with the length of the text.
+PAIR = re.compile(
+    r"""(?<![\w.-])([A-Za-z_][\w.-]{0,99})["']?[ \t]{0,20}(?:=>|:=|=|:)[ \t]{0,20}"""
+    rf"""(?:(?:[|>][+-]?\s{{1,40}})?["'`]{{0,3}}\s{{0,20}}({PEM})"""
+    r"""|(?="((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)'|"([^"\n]++)"|'([^'\n]++)')|([^\s"',;]++))""",
+    re.A,
+)
+NAME = 7
 #: Parts of names and how strongly each one asks for a secret.
 SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3,
@@ -56,17 +66,27 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     if "=" not in text and ":" not in text:
         return []
-    holds: dict[str, tuple[int, int]] = {}
-    found = set()
+    # names assigned inside a quoted literal do not replace those outside
+    scopes: tuple[dict[str, tuple[int, int]], ...] = ({}, {})
+    strength: dict[tuple[int, int], float] = {}
+    found, quoted = set(), 0
     for m in PAIR.finditer(text):
-        group = next(g for g in (2, 3, 4) if m.group(g) is not None)
-        span = holds.get(m.group(group), m.span(group)) if group == 4 else m.span(group)
-        holds[m.group(1)] = span
-        value = text[span[0] : span[1]]
+        group = m.lastindex
+        own, other = scopes if m.start() < quoted else scopes[::-1]
+        span = m.span(group)
+        if group == NAME:
+            span = own.get(m.group(group)) or other.get(m.group(group)) or span
+        elif group > 2:
+            quoted = max(quoted, span[1])
+        own[m.group(1)] = span
         asks = _asks(m.group(1))
-        if asks >= 2 and len(value) >= LEAST_LENGTH and " " not in value and asks + _randomness(value) >= LEAST_SCORE + 1:
-            found.add(span)
-    return sorted(found)
+        if asks >= 2 and span[1] - span[0] >= LEAST_LENGTH:
+            if span not in strength:
+                value = text[span[0] : span[1]]
+                strength[span] = _randomness(value) if " " not in value or value.startswith("-----BEGIN ") else -math.inf
+            if asks + strength[span] >= LEAST_SCORE + 1:
+                found.add(span)
+    return sorted(found, key=lambda s: (s[0], -s[1]))
 
 
 def find_secrets(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
