@@ -191,7 +191,10 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """`docs` without near copies: of each group, the document with the least id stays. Rows without an id stay."""
-    copy = free_name(docs, "copy")
-    copies = near_duplicates(docs).where("id != component_id").select(F.col("id").alias(copy)).distinct()
-    return docs.join(copies, docs["doc_id"] == copies[copy], "left_anti")
+    """`docs` without near copies: of each group, one row with the least id stays. Ids may be missing or repeated."""
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    ids = rows.select(F.col(row).alias("id"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "id")).alias("first")
+    kept = near_duplicates(rows, row).join(ids, "id").groupBy("component_id").agg(first).select(F.col("first.id").alias(free_name(rows, "kept")))
+    return rows.join(kept, rows[row] == kept[kept.columns[0]], "left_semi").drop(row)

@@ -3,6 +3,8 @@
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from sudsworks.llm.neardup import first_of_each_group
+
 PROSE = " ".join(f"word{i * 37 % 101}" for i in range(90))
 LEAK = " ".join(f"item{i}" for i in range(15))
 
@@ -35,3 +37,10 @@ def test_no_documents(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    other = " ".join(f"other{i}" for i in range(50))
+    docs = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (None, other + " more"), (None, LEAK), (None, LEAK), (3, None)]
+    kept = first_of_each_group(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, PROSE), (2, other), (0, LEAK), (3, "")])
