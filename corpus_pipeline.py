@@ -29,8 +29,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return first_of_each_group(docs)
+    """Keep one document of each group of near copies, which have 80% of their word shingles in common."""
+    return first_of_each_group(docs, percent=80)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

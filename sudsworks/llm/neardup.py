@@ -1,6 +1,6 @@
 """Near-duplicate documents: MinHash bands propose, Bayesian bounds prune, full sets decide.
 
-Two documents are linked if their sets of word shingles overlap by at least 85 percent of their union.
+Two documents are linked if their sets of word shingles overlap by at least a given percentage of their union.
 Documents with equal sets are first taken as one. The rest meet in buckets, one for each band of
 their MinHash signatures in which they agree. In a bucket, signatures are compared batch by batch; a pair goes
 as soon as its matches so far leave less than a chosen chance that it is similar enough. The survivors'
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import groupby
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,13 @@ from sudsworks.llm.common import free_name, read, stored
 from sudsworks.operators.graph import connected_components, spread_join
 
 SHINGLE, PERCENT = 5, 85
-#: A pair at the least similarity misses all bands with a chance of 4e-7.
-BANDS, ROWS = 20, 4
-HASHES, BATCH = BANDS * ROWS, 16
+#: A pair at the least similarity misses all bands with at most this chance.
+UNMET = 4e-7
+ROWS, BATCH = 4, 16
 MISS = 1e-6
 #: Documents of a bucket that are compared with each other at a time.
 BLOCK = 512
 
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -62,20 +61,31 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique((h ^ (h >> np.uint64(32))) * _MIX)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    least = np.full(HASHES, 2**32 - 1, np.uint32)
+@cache
+def bands_for(percent: int) -> int:
+    return ceil(log(UNMET) / log(max(1 - (percent / 100) ** ROWS, UNMET)))
+
+
+@cache
+def _factors(n: int) -> np.ndarray:
+    return np.random.default_rng(7).integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def signature(hashes: np.ndarray, bands: int) -> np.ndarray:
+    factors = _factors(bands * ROWS)
+    least = np.full(len(factors), 2**32 - 1, np.uint32)
     for i in range(0, len(hashes), 4096):
-        least = np.minimum(least, ((hashes[i : i + 4096, None] * _FACTORS) >> np.uint64(32)).min(0).astype(np.uint32))
+        least = np.minimum(least, ((hashes[i : i + 4096, None] * factors) >> np.uint64(32)).min(0).astype(np.uint32))
     return least
 
 
 @cache
-def least_matches(n: int) -> int:
+def least_matches(n: int, percent: int) -> int:
     """Of `n` compared hashes, the fewest matches that leave a posterior chance of at least MISS for enough similarity.
 
     With a uniform prior the posterior is Beta(m + 1, n - m + 1); its upper tail is a binomial sum.
     """
-    p = PERCENT / 100
+    p = percent / 100
     tail = 0.0
     for m in range(n + 1):
         tail += comb(n + 1, m) * p**m * (1 - p) ** (n + 1 - m)
@@ -84,21 +94,21 @@ def least_matches(n: int) -> int:
     return n
 
 
-def linked(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
+def linked(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join all similar documents of one block, as positions. If both sides are present, only pairs across them count."""
-    marks, n = np.stack([signature(s) for s in sets]), len(sets)
+    marks, n = np.stack([signature(s, bands_for(percent)) for s in sets]), len(sets)
     across = side.min() != side.max()
     a, b = np.nonzero((side[:, None] < side[None, :]) if across else np.tri(n, k=-1, dtype=bool).T)
     matches = np.zeros(len(a), np.int32)
-    for i in range(0, HASHES, BATCH):
+    for i in range(0, marks.shape[1], BATCH):
         for j in range(0, len(a), 1 << 18):
             own = slice(j, j + (1 << 18))
             matches[own] += (marks[a[own], i : i + BATCH] == marks[b[own], i : i + BATCH]).sum(1)
-        keep = matches >= least_matches(i + BATCH)
+        keep = matches >= least_matches(min(i + BATCH, marks.shape[1]), percent)
         a, b, matches = a[keep], b[keep], matches[keep]
     sizes = np.array([len(s) for s in sets])
     common = _common(sets, a, b)
-    true = 100 * common >= PERCENT * (sizes[a] + sizes[b] - common)
+    true = 100 * common >= percent * (sizes[a] + sizes[b] - common)
     parent, out = list(range(n)), []
 
     def root(x: int) -> int:
@@ -130,14 +140,14 @@ def _common(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total[a, b].astype(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = np.arange(BANDS, dtype=np.uint64)
+def _describe(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
+    number = np.arange(n_bands, dtype=np.uint64)
     for batch in batches:
         rows = []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             own, bands = shingles(text.as_py()), None
             if len(own):
-                marks = signature(own).reshape(BANDS, ROWS).astype(np.uint64)
+                marks = signature(own, n_bands).reshape(n_bands, ROWS).astype(np.uint64)
                 h = number + np.uint64(1)
                 for i in range(ROWS):
                     h = (h ^ marks[:, i]) * _STEP
@@ -149,7 +159,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "same", "bands"])
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links of each block; the rows of a block follow each other."""
     rows = (r for b in batches for r in b.to_pylist())
     for _, block in groupby(rows, key=lambda r: (r["bucket"], r["low"], r["high"])):
@@ -158,18 +168,18 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(r["id"])
             sides.append(r["side"])
             sets.append(shingles(r["text"]))
-        if len(ids) > 1 and (found := linked(sets, np.array(sides))):
+        if len(ids) > 1 and (found := linked(sets, np.array(sides), percent)):
             yield pa.RecordBatch.from_pydict({"a": [ids[x] for x, _ in found], "b": [ids[y] for _, y in found]})
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """`id`, `n_shingles` and `component_id` (the least id it is linked with, through others too) of every row.
 
-    Texts without words (or null) are linked with nothing. Fewer than five words make one shingle. `key` is a
+    Rows are linked from `percent` of common shingles on. Texts without words (or null) are linked with nothing. Fewer than five words make one shingle. `key` is a
     whole number; rows that share one are taken as one document in links, but each gets its row.
     """
     docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    described = stored(docs.mapInArrow(_describe, "id long, n_shingles long, same binary, bands array<long>"), "signatures")
+    described = stored(docs.mapInArrow(lambda rows: _describe(rows, bands_for(percent)), "id long, n_shingles long, same binary, bands array<long>"), "signatures")
     sets = described.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("first"), F.any_value("bands").alias("bands"))
     entries = sets.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
@@ -179,7 +189,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("id", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
     met = placed.join(docs, "id").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
-    groups = connected_components(met.mapInArrow(_links, "a long, b long"))
+    groups = connected_components(met.mapInArrow(lambda rows: _links(rows, percent), "a long, b long"))
     found = sets.select("same", "first").join(groups.withColumnRenamed("id", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component"))
     return spread_join(described.select("id", "n_shingles", "same"), found, "same", "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
@@ -190,11 +200,11 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
-def first_of_each_group(docs: DataFrame) -> DataFrame:
+def first_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """`docs` without near copies: of each group, one row with the least id stays. Ids may be missing or repeated."""
     row = free_name(docs, "row")
     rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
     ids = rows.select(F.col(row).alias("id"), "doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "id")).alias("first")
-    kept = near_duplicates(rows, row).join(ids, "id").groupBy("component_id").agg(first).select(F.col("first.id").alias(free_name(rows, "kept")))
+    kept = near_duplicates(rows, row, percent=percent).join(ids, "id").groupBy("component_id").agg(first).select(F.col("first.id").alias(free_name(rows, "kept")))
     return rows.join(kept, rows[row] == kept[kept.columns[0]], "left_semi").drop(row)

@@ -44,3 +44,11 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = [(1, PROSE), (1, PROSE), (2, PROSE), (2, other), (None, other + " more"), (None, LEAK), (None, LEAK), (3, None)]
     kept = first_of_each_group(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, PROSE), (2, other), (0, LEAK), (3, "")])
+
+
+def test_copies_from_80_percent_on_are_dropped(spark):
+    words = [f"word{i}" for i in range(104)]  # 100 shingles; the copy has 90 of them and 10 others
+    copy = [*words[:94], *(f"new{i}" for i in range(10))]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()] == [1]
+    assert first_of_each_group(docs).count() == 2
