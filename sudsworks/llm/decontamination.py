@@ -104,13 +104,13 @@ COVERED = "aggregate({hits}, struct(0 as upto, 0L as n), (a, x) -> struct(greate
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stands in benchmark items, and in which."""
+    """How much of each document stands in benchmark items, and in which. Each row counts by itself, also if ids are missing or repeated."""
     runs = stored(benchmark_runs(read(spark, data_dir, "benchmark")), "benchmark-runs")
-    hits = find_runs(read(spark, data_dir, "documents").select("doc_id", "text"), runs)
-    each = hits.select("doc_id", "n_words", F.expr(COVERED.format(hits="hits")).alias("n_hit"), F.explode_outer(F.expr("array_distinct(hits.run)")).alias("run"))
+    hits = find_runs(read(spark, data_dir, "documents").select("doc_id", "text"), runs).withColumn("row", F.monotonically_increasing_id())
+    each = hits.select("row", "doc_id", "n_words", F.expr(COVERED.format(hits="hits")).alias("n_hit"), F.explode_outer(F.expr("array_distinct(hits.run)")).alias("run"))
     named = each.join(runs.select("run", "items"), "run", "left")  # small enough to broadcast unless the benchmark is very large
     items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda x: x.cast("string")))
-    done = named.groupBy("doc_id", "n_words", "n_hit").agg(items.alias("items"))
+    done = named.groupBy("row", "doc_id", "n_words", "n_hit").agg(items.alias("items"))
     return done.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
