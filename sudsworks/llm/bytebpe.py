@@ -113,7 +113,7 @@ def encoded(text: Column, path: str, split: str = SPLIT) -> Column:
         own = byte_encoder(path, split)
         return pd.Series([own.encode(t) for t in texts], dtype=object)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # else Spark encodes anew for each use of the ids
 
 
 def decoded(ids: Column, path: str) -> Column:

@@ -327,3 +327,14 @@ def customer_acquisition(cards: DataFrame, customers: DataFrame) -> DataFrame:
     return sources.select(
         "month", "source", "n_customers", (F.col("n_customers") / F.sum("n_customers").over(Window.partitionBy("month"))).alias("share"),
         "n_referred", (F.col("n_referred") / F.col("n_customers")).alias("referred_share"))
+
+
+def recent_customer_spend(receipts: DataFrame, span: int = 90) -> DataFrame:
+    """What each named customer spent on every visit day, and had spent in the ``span`` calendar days before it.
+
+    Receipts are first added up by customer and day, so the window holds at most one row per customer and day.
+    """
+    days = receipts.filter(F.col("customer_name").isNotNull()).groupBy("customer_name", F.to_date("timestamp").alias("visit_day")).agg(
+        sum_or_zero(F.col("gross_sales"), TOTAL).alias("day_spend"))
+    before = Window.partitionBy("customer_name").orderBy(F.unix_date("visit_day")).rangeBetween(-span, -1)
+    return days.select("*", F.coalesce(F.sum("day_spend").over(before), F.lit(0)).cast(TOTAL).alias("recent_spend"), F.count("*").over(before).alias("recent_visits"))

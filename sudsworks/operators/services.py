@@ -1,8 +1,8 @@
-"""Revenue by service: the items on each receipt at the price that held when they were sold."""
+"""What is sold: the items on each receipt at the price that held when they were sold, and items often sold together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sudsworks.functions import month_of
@@ -17,13 +17,19 @@ CATALOG_NAMES = {
     "Downy Fabcon": "Downey Fabcon",
 }
 UNEXPLAINED = "Unexplained"
+ITEM = r"(?s)^[0-9]+ x (.+)$"
+
+
+def _pieces(description: Column) -> Column:
+    """The listed pieces of a description, in front of its note."""
+    return F.transform(F.split(F.split(description, r" \| NOTE:", 2)[0], ","), lambda p: F.trim(p))
 
 
 def sold_items(receipts: DataFrame) -> DataFrame:
     """``timestamp``, ``service`` and ``quantity`` of every item (negative on refunds), and one row per receipt with its ``gross``."""
-    pieces = F.split(F.split("description", r" \| NOTE:", 2)[0], ",")
-    items = F.transform(pieces, lambda p: F.regexp_extract(F.trim(p), r"(?s)^([0-9]+) x .+$", 1))
-    labels = F.transform(pieces, lambda p: F.regexp_extract(F.trim(p), r"(?s)^[0-9]+ x (.+)$", 1))
+    pieces = _pieces(F.col("description"))
+    items = F.transform(pieces, lambda p: F.regexp_extract(p, r"(?s)^([0-9]+) x .+$", 1))
+    labels = F.transform(pieces, lambda p: F.regexp_extract(p, ITEM, 1))
     listed = F.filter(F.arrays_zip(items.alias("n"), labels.alias("label")), lambda x: x["n"] != "")
     whole = F.array(F.struct(F.lit(None).cast("string").alias("n"), F.lit(None).cast("string").alias("label")))
     rows = receipts.select("timestamp", "gross_sales", "is_titan", F.explode(F.concat(whole, F.coalesce(listed, F.array()))).alias("x"))
@@ -54,3 +60,16 @@ def service_revenue(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
     return sums.withColumn("explained", explained).select(
         "month", F.coalesce("service", F.lit(UNEXPLAINED)).alias("service"), F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
         F.when(rest, F.col("gross") - F.col("explained")).otherwise(F.col("revenue")).cast(TOTAL).alias("revenue"))
+
+
+def popular_item_combinations(receipts: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` sets of items sold together most often, for each shop and month, with their estimated number of receipts.
+
+    Each shop and month has one sketch of its frequent sets, which tasks fill apart and merge. It is exact for up to about 0.75 x
+    ``tracked`` different sets; beyond that, an estimate is off by at most about 3.5 / ``tracked`` of the receipts.
+    """
+    labels = F.array_remove(F.transform(_pieces(F.col("description")), lambda p: F.regexp_extract(p, ITEM, 1)), "")
+    sets = receipts.select("store_id", month_of(F.col("timestamp")).alias("month"), F.array_join(F.array_sort(F.array_distinct(labels)), ", ").alias("items"))
+    top = F.expr(f"approx_top_k(items, {k}, {tracked})")
+    return sets.filter("items != ''").groupBy("store_id", "month").agg(top.alias("top")).select("store_id", "month", F.inline("top")).select(
+        "store_id", "month", F.col("item").alias("items"), F.col("count").alias("n_receipts_est"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sudsworks.operators import cleaning
+from sudsworks.operators import cleaning, names
 from sudsworks.operators import customers as ops
 from sudsworks.plans.common import clean_customers, clean_receipts
 from sudsworks.sources import read_customer_exports, read_signup_cards
@@ -47,8 +47,8 @@ def global_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who bought in each month."""
-    return _active(spark, data_dir)
+    """Who bought in each month, oldest month first."""
+    return ops.monthly_active_customers(clean_receipts(spark, data_dir))
 
 
 def monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +134,13 @@ def visit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers per month and source, and how many of them another customer referred."""
     return ops.customer_acquisition(read_signup_cards(spark, data_dir), read_customer_exports(spark, data_dir))
+
+
+def recent_customer_spend(spark: SparkSession, data_dir: str, span: int = 90) -> DataFrame:
+    """What each customer had spent in the ``span`` days before every visit day."""
+    return ops.recent_customer_spend(clean_receipts(spark, data_dir), span)
+
+
+def misspelt_customer_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The customer records probably meant by names on receipts that no record has."""
+    return names.misspelt_customer_names(clean_receipts(spark, data_dir), clean_customers(spark, data_dir), max_distance)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sudsworks.operators import cleaning, machines, services
+from sudsworks.operators import cleaning, machines, services, usage
 from sudsworks.operators import stores as ops
 from sudsworks.operators.revenue import OPENING_DAY
 from sudsworks.plans.common import clean_receipts
@@ -28,6 +28,21 @@ def service_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.service_times(clean_receipts(spark, data_dir), read_machine_cycles(spark, data_dir))
 
 
+def unkeyed_machine_runs(spark: SparkSession, data_dir: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Machine runs without a keyed receipt, and the sale each one probably belongs to."""
+    return usage.unkeyed_machine_runs(read_machine_cycles(spark, data_dir), clean_receipts(spark, data_dir), max_gap_minutes)
+
+
+def peak_machines_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most washers and dryers running at once, per shop and hour."""
+    return usage.peak_machines_in_use(read_machine_cycles(spark, data_dir))
+
+
+def popular_item_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten item combinations sold most often per shop and month, estimated."""
+    return services.popular_item_combinations(clean_receipts(spark, data_dir))
+
+
 def store_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores month by month: revenue per trading day, TITAN loads and walk-ins."""
     return ops.store_comparison(clean_receipts(spark, data_dir))
