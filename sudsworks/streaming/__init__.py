@@ -1,5 +1,7 @@
-"""Streaming ingest of receipt exports and the tables kept current from it."""
+"""Streaming jobs: receipts and the tables kept current from them, final sales per quarter of an hour, and machines that need staff."""
 
+from sudsworks.streaming.machines import OverdueMachines
 from sudsworks.streaming.receipts import ReceiptIngest, receipt_stream, store_daily_revenue
+from sudsworks.streaming.sales import QuarterHourSales, UnstartedLaundry
 
-__all__ = ["ReceiptIngest", "receipt_stream", "store_daily_revenue"]
+__all__ = ["OverdueMachines", "QuarterHourSales", "ReceiptIngest", "UnstartedLaundry", "receipt_stream", "store_daily_revenue"]
