@@ -32,10 +32,10 @@ def approx_monthly_unique_customers(receipts: DataFrame) -> DataFrame:
     """Distinct customer names per month, estimated with one theta sketch per month.
 
     Walk-ins count as one. The sketch keeps up to 2^14 hashed names, so months with
-    fewer names are exact and larger ones are about 1% off.
+    fewer names are exact and larger ones are about 1% off. It skips empty texts, hence the sign in front of each name.
     """
     walk_ins = F.max(F.when(F.col("customer_name").isNull(), 1).otherwise(0))
-    names = F.expr("theta_sketch_estimate(theta_sketch_agg(customer_name, 14))")
+    names = F.expr("theta_sketch_estimate(theta_sketch_agg(concat('=', customer_name), 14))")
     return receipts.groupBy(month_of(F.col("timestamp")).alias("month")).agg(
         (names + walk_ins).cast("bigint").alias("n_customers_est")).orderBy("month")
 
@@ -203,8 +203,8 @@ def churn_risk_scores(receipts: DataFrame, horizon_days: int = 60, active_days:
 
     The model learns from the customers as they stood at ``past_cutoffs`` earlier dates, one horizon apart,
     whose outcomes are known, and scores those active in the ``active_days`` before ``as_of``
-    (default: the day after the last receipt). Receipts are read once; what follows
-    works on customers' days, written to shared storage.
+    (default: the day after the last receipt). Without earlier customers to learn from there are no scores.
+    Receipts are read once; what follows works on customers' days, written to shared storage.
     """
     from pyspark.ml.functions import vector_to_array
 
@@ -217,6 +217,8 @@ def churn_risk_scores(receipts: DataFrame, horizon_days: int = 60, active_days:
     churn_states(days, cutoffs, horizon_days, active_days).write.parquet(f"{folder}/states")
     states = spark.read.parquet(f"{folder}/states")
     now = F.col("as_of") == F.lit(as_of)
+    if states.filter(~now).isEmpty():
+        return spark.createDataFrame([], "customer_name string, as_of date, recency_days int, n_visits bigint, churn_risk double")
     return fit_churn_model(states.filter(~now)).transform(states.filter(now)).select(
         "customer_name",
         "as_of",

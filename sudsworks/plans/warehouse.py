@@ -1,10 +1,9 @@
 """Stored tables: publish several tables together, reopen them, scan one by name.
 
-Each publish writes every table to a fresh version folder under the warehouse
-root, and only when all writes have succeeded writes a small manifest naming
-the version folders. The manifest is the commit: a failed run leaves no
-manifest, so readers keep seeing the previous version of every table. Readers
-reopen the newest manifest and register its folders in the session catalog.
+A publish writes every table to a new folder under the warehouse root. The session catalog holds a view for
+each table. Before the switch, the views are made to show the new folders if a manifest names the new version, else the old
+ones; then the manifest is written. So all tables switch at that one moment, and a run that stops or
+fails earlier leaves readers with the old tables. At last the views are reduced to the new folders.
 
 The warehouse root defaults to the session's ``spark.sql.warehouse.dir``, the
 shared location a cluster names for its tables.
@@ -49,34 +48,52 @@ def _new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _register(spark: SparkSession, name: str, path: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
+def _show(spark: SparkSession, name: str, query: str) -> None:
+    """Make ``name`` in the session catalog show what ``query`` gives."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType not in ("VIEW", "TEMPORARY"):
+        spark.sql(f"DROP TABLE `{name}`")  # of a catalog that held tables, not views
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
+
+
+def _rows_of(path: str) -> str:
+    return f"SELECT * FROM parquet.`{path}`"
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str | None = None,
                    sort_within: dict[str, list[str]] | None = None) -> DataFrame:
     """Write ``frames`` as new versions of the named tables, all or none.
 
-    Returns one row per table with ``table_name`` and ``row_count``. If any write
-    fails, the exception propagates before the manifest is written and the
-    catalog still points at the previous versions.
+    Returns one row per table with ``table_name`` and ``row_count``. If anything fails before
+    the switch, the folders written by this run are removed, and readers keep the tables they had.
     """
-    base = warehouse_root(spark, root)
-    version = _new_version()
-    sort_within = sort_within or {}
-    written: list[tuple[str, str, int]] = []
-    for name, df in frames.items():
-        path = f"{base}/{name}/v={version}"
-        out = df.sortWithinPartitions(*sort_within[name]) if name in sort_within else df
-        out.write.mode("errorifexists").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(written, "table_name string, path string, row_count bigint")
-    manifest.withColumn("version", F.lit(version)).coalesce(1).write.mode("errorifexists").json(
-        f"{base}/{MANIFEST_DIR}/version={version}")
-    for name, path, _ in written:
-        _register(spark, name, path)
-    return spark.createDataFrame([(n, c) for n, _, c in written], "table_name string, row_count bigint")
+    base, version, sort_within = warehouse_root(spark, root), _new_version(), sort_within or {}
+    manifests = f"{base}/{MANIFEST_DIR}"
+    paths = {name: f"{base}/{name}/v={version}" for name in frames}
+    try:
+        for name, df in frames.items():
+            out = df.sortWithinPartitions(*sort_within[name]) if name in sort_within else df
+            out.write.mode("errorifexists").parquet(paths[name])
+        counts = {name: spark.read.parquet(path).count() for name, path in paths.items()}
+        old = _published(spark, root)
+        for r in old.filter(F.col("table_name").isin(list(frames))).collect() if old else []:  # one row per table
+            switched = f"(SELECT count(*) FROM json.`{manifests}` WHERE version = '{version}') > 0"
+            if spark.read.parquet(r.path).schema == spark.read.parquet(paths[r.table_name]).schema:
+                _show(spark, r.table_name, f"{_rows_of(paths[r.table_name])} WHERE {switched} UNION ALL {_rows_of(r.path)} WHERE NOT {switched}")
+        manifest = spark.createDataFrame([(n, paths[n], c) for n, c in counts.items()], "table_name string, path string, row_count bigint")
+        manifest.withColumn("version", F.lit(version)).coalesce(1).write.mode("errorifexists").json(f"{manifests}/version={version}")
+    except BaseException:
+        open_tables(spark, root)
+        for path in paths.values():
+            _remove(spark, path)
+        raise
+    for name, path in paths.items():
+        _show(spark, name, _rows_of(path))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 def _published(spark: SparkSession, root: str | None) -> DataFrame | None:
@@ -98,7 +115,7 @@ def open_tables(spark: SparkSession, root: str | None = None) -> list[str]:
     stored = _published(spark, root)
     rows = stored.collect() if stored else []  # one row per stored table name
     for row in rows:
-        _register(spark, row["table_name"], row["path"])
+        _show(spark, row["table_name"], _rows_of(row["path"]))
     return sorted(r["table_name"] for r in rows)
 
 

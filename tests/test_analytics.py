@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,3 +187,16 @@ def test_old_customers_are_not_new(spark):
     got = {r.customer_name: r.segment for r in analytics.customer_segments(
         spark.createDataFrame([(n, t, 10.0) for n, t in visits], "customer_name string, timestamp timestamp, gross_sales double")).collect()}
     assert got["fresh"] == "new" and got["old"] == "regular"
+
+
+def test_empty_name_is_a_customer_in_the_estimate(spark):
+    rows = [(dt.datetime(2025, 3, 1), n) for n in ("Ana", "", None, "Ana")]
+    got = analytics.approx_monthly_unique_customers(spark.createDataFrame(rows, "timestamp timestamp_ntz, customer_name string")).first()
+    assert got.n_customers_est == 3
+
+
+@pytest.mark.parametrize("days", [0, 20])
+def test_no_churn_scores_without_a_past(spark, days):
+    rows = [(dt.datetime(2025, 3, 1) + dt.timedelta(days=i), "Ana", Decimal(5)) for i in range(days)]
+    receipts = spark.createDataFrame(rows, "timestamp timestamp_ntz, customer_name string, gross_sales decimal(18,2)")
+    assert analytics.churn_risk_scores(receipts).count() == 0
