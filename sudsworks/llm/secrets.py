@@ -31,11 +31,11 @@ HEX_MAP = bytes(ord("x") if chr(b) in "0123456789abcdef" else 32 for b in range(
 
 #: A whole PEM block, which may run over several lines and be quoted or indented.
 PEM = r"-----BEGIN [A-Z0-9 ]++-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]++-----"
-#: Literals have any length. What stands in quotes is only looked at, so that assignments inside it are found too; no
-#: two quoted literals of one kind overlap, and all parts are possessive, so the work grows with the length of the text.
+#: Names, blanks and literals have any length. What stands in quotes is only looked at, so that assignments inside it are found
+#: too; no two quoted literals of one kind overlap, and all parts are possessive, so the work grows with the length of the text.
 PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]{0,99})["']?[ \t]{0,20}(?:=>|:=|=|:)[ \t]{0,20}"""
-    rf"""(?:(?:[|>][+-]?\s{{1,40}})?["'`]{{0,3}}\s{{0,20}}({PEM})"""
+    r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?:=>|:=|=|:)[ \t]*+"""
+    rf"""(?:(?:[|>][+-]?\s++)?["'`]{{0,3}}\s*+({PEM})"""
     r"""|(?="((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)'|"([^"\n]++)"|'([^'\n]++)')|([^\s"',;]++))""",
     re.A,
 )
@@ -82,9 +82,10 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
         asks = _asks(m.group(1))
         if asks >= 2 and span[1] - span[0] >= LEAST_LENGTH:
             if span not in strength:
-                value = text[span[0] : span[1]]
-                strength[span] = _randomness(value) if " " not in value or value.startswith("-----BEGIN ") else -math.inf
-            if asks + strength[span] >= LEAST_SCORE + 1:
+                strength[span] = _randomness(text[span[0] : span[1]])
+            # only keys in blocks and passphrases hold spaces
+            whole = text.find(" ", *span) < 0 or text.startswith("-----BEGIN ", span[0]) or "passphrase" in m.group(1).lower()
+            if whole and asks + strength[span] >= LEAST_SCORE + 1:
                 found.add(span)
     return sorted(found, key=lambda s: (s[0], -s[1]))
 
