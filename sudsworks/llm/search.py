@@ -101,8 +101,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     blocks = blocks.withColumn("at", F.pmod(F.xxhash64("ids"), F.lit(groups)))
 
     def meet(asked: DataFrame) -> DataFrame:
+        # vector blocks stay in place; each group of them is sent all query blocks
         own = _blocks(asked, QUERIES).select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "matrix", "cutoffs")], F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("at"))
-        return blocks.join(own, "at").drop("at").repartition(4 * groups, F.xxhash64("ids", "q_ids"))
+        return blocks.repartition(groups, "at").join(own.repartition(groups, "at"), "at").drop("at")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     first = _entries(meet(queries.select("vec_id", "v", none)), k, False).withColumn("rank", F.row_number().over(best))
