@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from sudsworks.llm.common import read
+from sudsworks.llm.common import free_name, read
 from sudsworks.llm.tokens import tokenizer_file
 
 #: How texts are cut before merging: English endings, words, numbers, other signs, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Cuts remembered by one worker; about 150 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 #: Each byte as a character that no normaliser or special piece knows.
 AS_CHARACTER = [chr(256 + b) for b in range(256)]
 
@@ -113,7 +113,7 @@ def encoded(text: Column, path: str, split: str = SPLIT) -> Column:
         own = byte_encoder(path, split)
         return pd.Series([own.encode(t) for t in texts], dtype=object)
 
-    return encode.asNondeterministic()(text)  # else Spark encodes anew for each use of the ids
+    return encode(text)
 
 
 def decoded(ids: Column, path: str) -> Column:
@@ -128,8 +128,19 @@ def decoded(ids: Column, path: str) -> Column:
 
 
 def round_trip(df: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """`df` with `ids`, the encoded `text`, and `decoded`, the bytes made from these ids again. Columns of these names are replaced; every row is kept."""
-    return df.withColumn("ids", encoded(F.col(text), path)).withColumn("decoded", decoded(F.col("ids"), path))
+    """`df` with `ids`, the encoded `text`, and `decoded`, the bytes made from these ids again. Columns of these names are replaced; every row is kept.
+
+    Both are made in one pass, so a task needs one Python worker with one vocabulary.
+    """
+
+    @pandas_udf("ids binary, decoded binary")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        own = byte_encoder(path)
+        ids = [own.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]}, dtype=object)
+
+    both = free_name(df, "both")
+    return df.withColumn(both, there_and_back(F.col(text))).withColumns({c: F.col(both)[c] for c in ("ids", "decoded")}).drop(both)
 
 
 def document_byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
