@@ -7,10 +7,10 @@ names typed at the till to customer records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sudsworks.functions import normalise_name, parse_pos_time
+from sudsworks.functions import month_of, normalise_name, parse_money, parse_pos_time, sum_or_zero
 
 # Export columns that make up one version of a receipt (all but the file and its time).
 VERSION_EXCLUDES = ("export_file", "exported_at")
@@ -51,6 +51,35 @@ def late_receipts(raw: DataFrame, max_lag_days: int = 35) -> DataFrame:
     return typed.select("*", lag.alias("lag_days")).filter(F.col("lag_days") > max_lag_days)
 
 
+def revenue_restatements(raw: DataFrame, close_days: int = 5) -> DataFrame:
+    """Revenue of each store and month as its books closed, what changed it later, and as it stands.
+
+    A receipt counts as its latest export line says; at the closing, as the latest line exported by then said.
+    Cancelled lines and lines without a status amount to nothing. ``late`` is what had not been exported at
+    the closing, ``cancelled`` what was cancelled since, ``corrected`` every other change.
+    """
+    counts = F.col("status").isNotNull() & (F.col("status") != "Cancelled")
+    lines = raw.select(
+        "receipt_number", "export_file", "exported_at", "store_id", "date_text", "status",
+        F.coalesce(F.when(counts, parse_money(F.col("gross_sales"), what="gross_sales")), F.lit(0)).alias("amount"))
+    newest = Window.partitionBy("receipt_number").orderBy(F.desc("export_file"))
+    now = F.first(F.struct("store_id", "date_text", "status", "amount")).over(newest).alias("now")
+    each = lines.select("receipt_number", "export_file", "exported_at", "amount", now)
+    month = month_of(parse_pos_time(F.col("now.date_text")))
+    closing = F.date_add(F.add_months(month, 1), close_days).cast("timestamp_ntz")
+    closed = F.max_by(F.when(F.col("exported_at") < closing, F.col("amount")), F.when(F.col("exported_at") < closing, F.col("export_file")))
+    receipts = each.groupBy("receipt_number", "now").agg(closed.alias("then")).select("now.*", "then").withColumn("month", month_of(parse_pos_time(F.col("date_text"))))
+    new, gone = F.col("then").isNull(), F.coalesce(F.col("status") == "Cancelled", F.lit(False))
+    sums = {
+        "reported": F.col("then"),
+        "late": F.when(new, F.col("amount")),
+        "cancelled": F.when(~new & gone, -F.col("then")),
+        "corrected": F.when(~new & ~gone, F.col("amount") - F.col("then")),
+        "current": F.col("amount"),
+    }
+    return receipts.groupBy("store_id", "month").agg(*[sum_or_zero(c, "decimal(28,2)").alias(n) for n, c in sums.items()])
+
+
 def receipt_name_resolution(receipts: DataFrame, customers: DataFrame) -> DataFrame:
     """Match each distinct receipt name to a customer record, exactly or after normalisation.
 

@@ -165,6 +165,22 @@ def clean_customers(raw: DataFrame, normalize_names: bool = True, extra: Sequenc
     )
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every version of each customer record, from the snapshot that first showed it to the one that replaced it.
+
+    Snapshots that agree with the one before in name, email, phone and address add no version; those without the
+    customer change nothing. The versions that nothing has replaced are the rows of ``clean_customers``.
+    """
+    details = ["customer_name", "phone", "email", "address"]
+    states = keep_latest(raw, ["customer_id", "export_file"], [F.col(c) for c in details]).select(
+        F.col("customer_id").cast("string").alias("customer_id"), title_case(F.col("customer_name")).alias("customer_name"),
+        "email", "phone", "address", "export_file")
+    by_file = Window.partitionBy("customer_id").orderBy("export_file")
+    state = F.struct(*details)
+    changed = states.withColumn("_before", F.lag(state).over(by_file)).filter(~state.eqNullSafe(F.col("_before")))
+    return changed.select(*CUSTOMER_COLUMNS, F.col("export_file").alias("first_file"), F.lead("export_file").over(by_file).alias("replaced_by"))
+
+
 def customer_violations(customers: DataFrame) -> DataFrame:
     """Customer records that break the model: a missing id or a missing name."""
     missing_id = customers.filter(F.col("customer_id").isNull()).select(
@@ -233,6 +249,26 @@ def expense_violations(raw: DataFrame) -> DataFrame:
     return raw.select("store_id", "sheet", "line_no", F.inline(F.array_compact(F.array(*bad))))
 
 
+def repair_expenses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ledger lines that ``type_expenses`` can read, mended where needed, and the lines beyond repair, unchanged.
+
+    An unreadable value loses its outer spaces; then dates such as 2025-04-07 and 7-Apr-2025 become 4/7/2025,
+    and costs lose their commas. A line with a value that still cannot be read is beyond repair.
+    """
+    good = {c: ok for c, (_, ok) in expense_values().items()}
+    date = F.trim("date_text")
+    other_form = date.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{1,2}-[A-Za-z]{3}-\d{4})\z")
+    mended = {
+        "date_text": F.coalesce(F.when(other_form, F.date_format(_lenient_date(date), "M/d/yyyy")), date),
+        "quantity": F.trim("quantity"),
+        "total_cost": F.replace(F.trim("total_cost"), F.lit(","), F.lit("")),
+    }
+    line = F.struct(*[raw[c] for c in raw.columns]).alias("_line")
+    tried = raw.select("*", line).withColumns({c: F.when(good[c], F.col(c)).otherwise(text) for c, text in mended.items()})
+    readable = good["date_text"] & good["quantity"] & good["total_cost"]
+    return tried.filter(readable).drop("_line"), tried.filter(~readable).select("_line.*")
+
+
 def type_expenses(raw: DataFrame) -> DataFrame:
     """Strict typing of ledger lines: any unreadable non-null value fails the job. NULLs stay NULL."""
     (date, date_ok), (qty, qty_ok), (cost, cost_ok) = expense_values().values()

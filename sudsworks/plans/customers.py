@@ -30,6 +30,11 @@ def client_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.client_directory(customer_profiles(spark, data_dir), clean_customers(spark, data_dir))
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of each customer record over the snapshots, to see what was on file at a given time."""
+    return cleaning.customer_history(read_customer_exports(spark, data_dir))
+
+
 def customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer names in the customer list."""
     return ops.customer_count(clean_customers(spark, data_dir))

@@ -8,25 +8,42 @@ from pyspark.sql import functions as F
 from sudsworks.operators import cleaning, finance
 from sudsworks.operators import revenue as revenue_ops
 from sudsworks.plans.common import clean_receipts, ledger_lines, page_expenses
-from sudsworks.plans.warehouse import publish_tables
+from sudsworks.plans.warehouse import publish_tables, scan_table
 from sudsworks.sources import read_expense_sheets
 
 
-def typed_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly typed expense lines (lazy): computing a bad value fails the job."""
-    return cleaning.type_expenses(read_expense_sheets(spark, data_dir))
+#: Stored tables of a repaired ledger: the lines that can be loaded, and those to correct by hand.
+REPAIRED, SET_ASIDE = "repaired_ledger", "ledger_lines_set_aside"
 
 
-def load_expenses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def typed_expenses(spark: SparkSession, data_dir: str, root: str | None = None, repaired: bool = False) -> DataFrame:
+    """Strictly typed expense lines (lazy): computing a bad value fails the job. ``repaired`` reads the stored, repaired ledger."""
+    lines = scan_table(spark, REPAIRED, root) if repaired else read_expense_sheets(spark, data_dir)
+    return cleaning.type_expenses(lines)
+
+
+def load_expenses(spark: SparkSession, data_dir: str, root: str | None = None, repaired: bool = False) -> DataFrame:
     """Strict load of every ledger line into the ``expenses`` table.
 
     Every line is validated before anything is written; one unreadable date,
     quantity or cost fails the whole load and leaves the stored table as it was.
+    With ``repaired`` the lines come from the ledger that ``repair_expense_ledger`` stored.
     """
-    publish_tables(spark, {"expenses": typed_expenses(spark, data_dir)}, root)
+    publish_tables(spark, {"expenses": typed_expenses(spark, data_dir, root, repaired)}, root)
     return spark.table("expenses")
 
 
+def repair_expense_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the ledger with its values mended so that the strict load can read it; returns the lines.
+
+    Lines beyond repair are stored as they are in a table of their own, for correction by hand. Afterwards
+    ``load_expenses`` and ``refresh_warehouse`` succeed with ``repaired=True``.
+    """
+    good, bad = cleaning.repair_expenses(read_expense_sheets(spark, data_dir))
+    publish_tables(spark, {REPAIRED: good, SET_ASIDE: bad}, root)
+    return spark.table(REPAIRED)
+
+
 def expense_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger values that make the strict load fail, so that they can be corrected."""
     return cleaning.expense_violations(read_expense_sheets(spark, data_dir))

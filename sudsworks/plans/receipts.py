@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sudsworks.operators import audit, cleaning
+from sudsworks.operators import audit, cleaning, sharing
 from sudsworks.operators import revenue as revenue_ops
 from sudsworks.plans.common import clean_customers, clean_receipts
 from sudsworks.plans.warehouse import publish_tables
@@ -36,18 +37,18 @@ def load_customers(spark: SparkSession, data_dir: str, root: str | None = None)
     return spark.table("customers")
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, data_dir: str, root: str | None = None, repaired: bool = False) -> DataFrame:
     """Rebuild customers, receipts, expenses and items together; report their row counts.
 
     All four tables are written before any is switched, so a failing job (for
     example a ledger value the strict expense load cannot read) leaves every
-    stored table as it was.
+    stored table as it was. ``repaired`` takes the expenses from the stored, repaired ledger.
     """
     from sudsworks.plans.expenses import typed_expenses
     from sudsworks.plans.orders import current_catalog
 
     frames = {
-        "expenses": typed_expenses(spark, data_dir),  # first, as its strict checks are the likeliest to fail
+        "expenses": typed_expenses(spark, data_dir, root, repaired),  # first, as its strict checks are the likeliest to fail
         "items": current_catalog(spark, data_dir),
         "customers": clean_customers(spark, data_dir),
         "receipts": clean_receipts(spark, data_dir),
@@ -78,6 +79,20 @@ def receipt_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.receipt_conflicts(read_pos_receipts(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str, close_days: int = 5) -> DataFrame:
+    """How each month's revenue has changed since its books closed, ``close_days`` days into the next month."""
+    return audit.revenue_restatements(read_pos_receipts(spark, data_dir), close_days)
+
+
+def shareable_receipts(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Clean receipts for outside analysts, with a keyed code in place of the customer's name.
+
+    Keep ``secret`` to give customers the same codes again; without one, each call makes its own.
+    """
+    names = read_pos_receipts(spark, data_dir).select("customer_name")
+    return sharing.shareable_receipts(clean_receipts(spark, data_dir), names, secret or token_hex(32))
+
+
 def late_receipts(spark: SparkSession, data_dir: str, max_lag_days: int = 35) -> DataFrame:
     """Receipts first exported more than ``max_lag_days`` after the sale."""
     return audit.late_receipts(read_pos_receipts(spark, data_dir), max_lag_days)

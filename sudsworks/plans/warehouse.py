@@ -59,7 +59,8 @@ def _rows_of(path: str) -> str:
     return f"SELECT * FROM parquet.`{path}`"
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
@@ -89,7 +90,7 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str
     except BaseException:
         open_tables(spark, root)
         for path in paths.values():
-            _remove(spark, path)
+            remove_folder(spark, path)
         raise
     for name, path in paths.items():
         _show(spark, name, _rows_of(path))

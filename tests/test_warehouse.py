@@ -53,7 +53,7 @@ def test_refresh_switches_all_tables_or_none(spark, small_dir, tmp_path, monkeyp
     with monkeypatch.context() as m, pytest.raises(InterruptedError):
         m.setattr(DataFrameWriter, "json", stops)
         m.setattr(warehouse, "open_tables", lambda *a: None)
-        m.setattr(warehouse, "_remove", lambda *a: None)
+        m.setattr(warehouse, "remove_folder", lambda *a: None)
         receipts.refresh_warehouse(spark, good, str(root))
     assert {t: spark.table(t).count() for t in TABLES} == first
 
