@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from sudsworks.llm.common import lookup, read, stored
 
 FIRST_BITS, MORE_BITS, TIE_BITS = 11, 4, 11
+#: Bytes that one task may have to sort.
+CELL = 4 << 30
 
 
-def _cells(narrow: DataFrame, share: float) -> list[dict]:
-    """Cells (level, prefix, tie, bytes, rows) in key order, none above `share` of all bytes or rows.
+def _cells(narrow: DataFrame, share: float, cell: int) -> list[dict]:
+    """Cells (level, prefix, tie, bytes, rows) in key order, none above `share` of all bytes or rows, nor above `cell` bytes.
 
     A level is the number of low key bits that its cells leave out; level -1 cuts one key by its rows' hashes.
     """
     ends = narrow.agg(F.min("k"), F.max("k"), F.sum("b"), F.count("*")).first()
     if not ends[3]:
         return []
-    big = F.sum("b") > F.lit(int(ends[2] * share))
+    big = F.sum("b") > F.lit(min(cell, int(ends[2] * share)))
     large = big | (F.count("*") > F.lit(int(ends[3] * share) + 1))
     shift = max(0, (ends[1] - ends[0]).bit_length() - FIRST_BITS)
     cells, rows = [], narrow
@@ -44,11 +46,11 @@ def _cells(narrow: DataFrame, share: float) -> list[dict]:
     return sorted(cells, key=lambda c: (c["p"] << max(0, c["level"]), c["t"]))
 
 
-def shard_by_bytes(df: DataFrame, key: str, size: Column, n_shards: int = 8, share: float = 0.0005) -> DataFrame:
+def shard_by_bytes(df: DataFrame, key: str, size: Column, n_shards: int = 8, share: float = 0.0005, cell: int = CELL) -> DataFrame:
     """`df` with `shard` (0 to n_shards - 1) and `slot` (place in the shard, from 0 without gaps).
 
     Shards are ranges of the whole-number column `key`; their sums of `size` differ by about `share` of
-    the whole at most, or by one row where that is larger. A null key sorts first. One key with very many
+    the whole at most, or by one row where that is larger. A task sorts `cell` bytes at most, unless one key has thousands of times as many. A null key sorts first. One key with very many
     rows is split by a hash of the whole row; rows equal in every column stay in one cell, in any order.
     An empty table gives an empty result. `df` must not have columns named `shard` or `slot`; a row's
     place depends on its values only, so a lost task comes back the same.
@@ -56,7 +58,7 @@ def shard_by_bytes(df: DataFrame, key: str, size: Column, n_shards: int = 8, sha
     spark = df.sparkSession
     row = F.struct(F.coalesce(df[key].cast("long"), F.lit(-(2**63))).alias("k"), F.xxhash64(*[df[c] for c in df.columns]).alias("t"))
     keyed = df.select(F.struct(*[df[c] for c in df.columns]).alias("row"), row.alias("at"), size.cast("long").alias("b"))
-    cells = _cells(stored(keyed.select("at.k", "at.t", "b"), "shard-keys"), share)
+    cells = _cells(stored(keyed.select("at.k", "at.t", "b"), "shard-keys"), share, cell)
     total, before, rows, last = max(1, sum(c["b"] for c in cells)), 0, 0, -1
     for i, c in enumerate(cells):
         shard = min(n_shards - 1, (2 * before + c["b"]) * n_shards // (2 * total))
