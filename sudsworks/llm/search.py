@@ -1,9 +1,9 @@
 """Exact search for the vectors with the largest inner products, in three phases.
 
-The dimensions are dealt to a few segments; a score is the sum of its partial scores. First, each block
-of vectors gives every query the leaders of each segment's list; the k-th best of their full scores is a
+The dimensions are dealt to segments; a score is the sum of its partial scores, one for each segment. First, some
+blocks of vectors give every query the leaders of each segment's list; the k-th best of their full scores is a
 safe cutoff. A vector that reaches the cutoff must reach its even share of it in some segment, so the
-second phase collects just those entries. The third adds up what is missing and keeps the exact best.
+second phase collects just those entries, from all blocks. The third adds up their full scores and keeps the exact best.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sudsworks.llm.common import read, stored
 
-SEGMENTS, BLOCK, QUERIES = 4, 4096, 512
+SEGMENTS, BLOCK, QUERIES = 2, 4096, 512
 NO_CUTOFF = -(2**62)
 
 
@@ -51,11 +51,11 @@ def _partial_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.stack([queries[:, a:b].astype(kind) @ vectors[:, a:b].astype(kind).T for a, b in zip(cuts, cuts[1:], strict=False)])
 
 
-def _leaders(partial: np.ndarray, total: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _leaders(partial: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (query, vector) of the k best of each segment's list, none twice."""
-    if total.shape[1] <= k:
-        return np.nonzero(np.ones_like(total, bool))
-    mask = np.zeros(total.shape, bool)
+    mask = np.full(partial.shape[1:], partial.shape[2] <= k)
+    if mask.all():
+        return np.nonzero(mask)
     for scores in partial:
         np.put_along_axis(mask, np.argpartition(-scores, k - 1, axis=1)[:, :k], True, axis=1)
     return np.nonzero(mask)
@@ -69,16 +69,11 @@ def _entries(pairs: DataFrame, k: int, cut: bool) -> DataFrame:
             q, v, cutoffs = (np.frombuffer(row[c], "<i8") for c in ("q_ids", "ids", "q_cutoffs"))
             queries, vectors = (np.frombuffer(row[c], "<i8").reshape(len(i), -1) for c, i in (("q_matrix", q), ("matrix", v)))
             partial = _partial_scores(queries, vectors)
-            total = partial.sum(0)
-            if cut:
-                able = (partial.max(0) >= (cutoffs / SEGMENTS)[:, None]) & (total >= cutoffs[:, None])
-                a, b = np.nonzero(able)
-            else:
-                total[q[:, None] == v[None, :]] = NO_CUTOFF  # a query is no candidate of its own
-                a, b = _leaders(partial, total, k + 1)
-            keep = q[a] != v[b]
-            a, b = a[keep], b[keep]
-            scores = total[a, b].astype("<i8")
+            # a query may lead its own list, but is no candidate
+            a, b = np.nonzero((partial >= (cutoffs / SEGMENTS)[:, None]).any(0)) if cut else _leaders(partial, k + 1)
+            scores = partial[:, a, b].sum(0).astype("<i8")
+            keep = (q[a] != v[b]) & (scores >= cutoffs[a])
+            a, b, scores = a[keep], b[keep], scores[keep]
             best = np.lexsort((v[b], -scores, a))
             a, b, scores = a[best], b[best], scores[best]
             place = np.arange(len(a)) - np.searchsorted(a, a)
@@ -92,7 +87,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The `k` best-scoring `vectors` (vec_id, whole-number `v`) of each of `queries`; ties go to the smaller id.
 
     Returns query_id, rank from 1, vec_id, score. A query never finds its own id; with fewer candidates it gets them all.
-    Ids are expected once each. Every query block meets every vector block, one pair at a time in memory.
+    Rows that share an id are candidates each by itself; as queries they get one list, with the best scores of any of them.
+    Every query block meets every vector block, one pair at a time in memory.
     """
     spark = vectors.sparkSession
     none = F.lit(NO_CUTOFF)
@@ -100,16 +96,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     groups = max(1, min(blocks.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     blocks = blocks.withColumn("at", F.pmod(F.xxhash64("ids"), F.lit(groups)))
 
-    def meet(asked: DataFrame) -> DataFrame:
+    def meet(blocks: DataFrame, asked: DataFrame) -> DataFrame:
         # vector blocks stay in place; each group of them is sent all query blocks
         own = _blocks(asked, QUERIES).select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "matrix", "cutoffs")], F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("at"))
         return blocks.repartition(groups, "at").join(own.repartition(groups, "at"), "at").drop("at")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = _entries(meet(queries.select("vec_id", "v", none)), k, False).withColumn("rank", F.row_number().over(best))
+    some = blocks.dropDuplicates(["at"])  # the k-th best of any vectors is a safe cutoff
+    first = _entries(meet(some, queries.select("vec_id", "v", none)), k, False).withColumn("rank", F.row_number().over(best))
     cutoffs = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff"))
     asked = queries.join(cutoffs, "vec_id", "left").select("vec_id", "v", F.coalesce("cutoff", none))
-    found = _entries(meet(asked), k, True).withColumn("rank", F.row_number().over(best))
+    found = _entries(meet(blocks, asked), k, True).withColumn("rank", F.row_number().over(best))
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
