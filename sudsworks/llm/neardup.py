@@ -5,6 +5,9 @@ Documents with equal sets are first taken as one. The rest meet in buckets, one
 their MinHash signatures in which they agree. In a bucket, signatures are compared batch by batch; a pair goes
 as soon as its matches so far leave less than a chosen chance that it is similar enough. The survivors'
 whole sets are compared. A bucket yields the links of a spanning forest, not all its pairs.
+
+A large bucket is dealt into blocks. All its documents first meet those of one block. Most near copies are then
+in one group, and need no look at each other; only the documents outside it still meet all others.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from math import ceil, comb, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sudsworks.llm.common import free_name, read, stored
@@ -172,6 +175,30 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_pydict({"a": [ids[x] for x, _ in found], "b": [ids[y] for _, y in found]})
 
 
+def _compare(placed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of the documents of `placed` (id, bucket, side) to those of the same bucket on the sides that `others` lists."""
+    placed = placed.withColumn("other", F.explode("others"))
+    placed = placed.select("id", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    met = placed.join(docs, "id").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
+    return met.mapInArrow(lambda rows: _links(rows, percent), "a long, b long")
+
+
+def _to(first: Column | int, last: Column | int) -> Column:
+    return F.sequence(*[(F.lit(x) if isinstance(x, int) else x).cast("long") for x in (first, last)])
+
+
+def _outsiders(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large buckets that must still meet, with their sides: those outside the bucket's largest group, and all that they have to meet."""
+    members = large.where("side > 0").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("out")).where("out > 0")
+    placed = spread_join(members, main.withColumn("sides", F.ceil(F.col("out") / BLOCK)), "bucket", "id")
+    outside = F.col("component") != F.col("main")
+    side = F.when(outside, F.pmod(F.xxhash64("id"), "sides")).otherwise(F.col("sides") + F.col("side"))
+    others = F.when(outside, _to(0, F.col("sides") + F.col("blocks") - 1)).otherwise(_to(0, F.col("sides") - 1))
+    return placed.select("id", "bucket", side.alias("side"), others.alias("others"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """`id`, `n_shingles` and `component_id` (the least id it is linked with, through others too) of every row.
 
@@ -185,11 +212,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
     # buckets with the same members need one look only
     buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).drop("members", "n")
-    placed = spread_join(entries, buckets, "bucket", "id").withColumn("side", F.pmod(F.xxhash64("id"), "blocks"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    placed = placed.select("id", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    met = placed.join(docs, "id").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high", "id")
-    groups = connected_components(met.mapInArrow(lambda rows: _links(rows, percent), "a long, b long"))
+    placed = stored(spread_join(entries, buckets, "bucket", "id").withColumn("side", F.pmod(F.xxhash64("id"), "blocks")), "buckets")
+    others = F.when(F.col("side") == 0, _to(0, F.col("blocks") - 1)).otherwise(_to(0, 0))
+    groups = connected_components(_compare(placed.withColumn("others", others), docs, percent))
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        more = _compare(_outsiders(large, groups), docs, percent)
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     found = sets.select("same", "first").join(groups.withColumnRenamed("id", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component"))
     return spread_join(described.select("id", "n_shingles", "same"), found, "same", "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
