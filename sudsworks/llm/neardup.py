@@ -211,13 +211,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     entries = sets.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
     # buckets with the same members need one look only
-    buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).drop("members", "n")
-    placed = stored(spread_join(entries, buckets, "bucket", "id").withColumn("side", F.pmod(F.xxhash64("id"), "blocks")), "buckets")
+    buckets = stored(buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket")).withColumn("blocks", F.ceil(F.col("n") / BLOCK)).drop("members", "n"), "buckets")
+
+    def placed(own: DataFrame) -> DataFrame:
+        return spread_join(entries, own, "bucket", "id").withColumn("side", F.pmod(F.xxhash64("id"), "blocks"))
+
     others = F.when(F.col("side") == 0, _to(0, F.col("blocks") - 1)).otherwise(_to(0, 0))
-    groups = connected_components(_compare(placed.withColumn("others", others), docs, percent))
-    large = placed.where("blocks > 1")
+    groups = connected_components(_compare(placed(buckets).withColumn("others", others), docs, percent))
+    large = buckets.where("blocks > 1")
     if not large.isEmpty():
-        more = _compare(_outsiders(large, groups), docs, percent)
+        # written first, so that Spark knows how few they are and leaves the texts in place
+        more = _compare(stored(_outsiders(placed(large), groups), "outsiders"), docs, percent)
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     found = sets.select("same", "first").join(groups.withColumnRenamed("id", "first"), "first", "left").select("same", F.coalesce("component", "first").alias("component"))
     return spread_join(described.select("id", "n_shingles", "same"), found, "same", "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
