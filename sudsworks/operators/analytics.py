@@ -69,10 +69,10 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
             phone_key.isNotNull() & (phone_key != ""))).distinct()
     first = links.groupBy("key").agg(F.min("id").alias("first"))
     pairs = spread_join(links, first, "key", "id").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    labels = recs.select("id").join(connected_components(pairs), "id", "left").select(
+    labels = recs.select("id").join(connected_components(pairs).hint("merge"), "id", "left").select(
         "id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         F.col("id").cast("string").alias("customer_id"), F.col("label").cast("string").alias("cluster_id"),
         F.col("cluster_size").cast("bigint"))
 

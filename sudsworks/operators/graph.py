@@ -11,10 +11,13 @@ SPREAD = 8
 
 
 def spread_join(rows: DataFrame, facts: DataFrame, on: str, by: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to `facts` (one row for each value of `on`), with the rows of one value dealt to several tasks by `by`."""
+    """Join `rows` to `facts` (one row for each value of `on`), with the rows of one value dealt to several tasks by `by`.
+
+    Spark's estimate of `facts` knows nothing of its copies, so it is told not to send them whole to every task.
+    """
     dealt = rows.withColumn("_at", F.pmod(F.xxhash64(by), F.lit(SPREAD)))
     copies = facts.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
-    return dealt.join(copies, [on, "_at"], how).drop("_at")
+    return dealt.join(copies.hint("merge"), [on, "_at"], how).drop("_at")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round, every id takes the least label among its neighbours, hands that offer on to the id that
     its own label names, and then takes over the label of the id its new label names. So labels cross a chain in
     leaps, and a chain of thousands takes about ten rounds. It ends when a round changes nothing.
-    Every round is written to shared storage, which cuts the plan and survives lost executors.
+    Every round is written to shared storage, which cuts the plan and survives lost executors. All joins are
+    sort-merge joins: the written files are far smaller than their rows in memory, and Spark would broadcast them.
     """
     spark = links.sparkSession
     folder = new_run_folder(spark, "components")
@@ -39,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         turn += 1
         near = spread_join(edges, labels.withColumnRenamed("id", "b"), "b", "a").groupBy(F.col("a").alias("id")).agg(F.min("label").alias("offer"))
-        now = labels.join(near, "id", "left").withColumn("offer", F.coalesce("offer", "label"))
+        now = labels.join(near.hint("merge"), "id", "left").withColumn("offer", F.coalesce("offer", "label"))
         moves = now.select("id", F.least("label", "offer").alias("label"), F.col("label").alias("old")).union(now.select("label", "offer", F.lit(None)))
         moved = moves.groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         named = moved.select(F.col("id").alias("label"), F.col("label").alias("next")).where("label != next")

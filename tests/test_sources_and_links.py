@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sudsworks.functions import parse_pos_time
-from sudsworks.operators.graph import connected_components
+from sudsworks.operators.graph import connected_components, spread_join
 from sudsworks.sources.csv_exports import NEEDED_HEADERS, RECEIPT_HEADERS, read_receipt_csv_folder
 
 
@@ -49,3 +49,12 @@ def test_long_chain_is_one_group(spark):
     ids = random.Random(4).sample(range(1000), 300)
     links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(2000, 2001)], "a long, b long")
     assert {(r.id, r.component) for r in connected_components(links).collect()} == {(i, min(ids)) for i in ids} | {(2000, 2000), (2001, 2000)}
+
+
+def test_copies_for_a_spread_join_are_never_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(1, 5), (1, 6), (2, 7)], "key long, row long")
+    facts = spark.createDataFrame([(1, "a")], "key long, fact string")
+    joined = spread_join(rows, facts, "key", "row", "left")
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in joined.select("key", "row", "fact").collect()} == {(1, 5, "a"), (1, 6, "a"), (2, 7, None)}
