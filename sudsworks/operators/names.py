@@ -4,6 +4,9 @@ Two names a few edits apart share a shortened form, each with at most as many ch
 sides are listed by the hashes of their shortened forms, and only names that meet there are compared. Long names
 have too many such forms; they are cut into one piece more than the edits allowed, one of which must be
 unharmed and hardly moved.
+
+A name has some hundred shortened forms, which Spark's estimates of sizes leave out. So these joins are sort-merge joins;
+else Spark would send all forms of all records to every task.
 """
 
 from __future__ import annotations
@@ -53,10 +56,10 @@ def misspelt_customer_names(receipts: DataFrame, customers: DataFrame, max_dista
     names = names.filter("typed_name != ''").groupBy("typed_name").agg(F.sum("n").alias("n_receipts"))
     records = customers.select("customer_id", "customer_name", normalise_name(F.col("customer_name")).alias("name")).filter("name != ''")
     known = records.select("name").distinct()
-    unknown = names.join(known, names.typed_name == known.name, "left_anti")
+    unknown = names.join(known.hint("merge"), names.typed_name == known.name, "left_anti")
     keyed = known.select("name", F.explode(_record_keys(F.col("name"), max_distance)).alias("key"))
-    pairs = unknown.select("typed_name", F.explode(_typed_keys(F.col("typed_name"), max_distance)).alias("key")).join(keyed, "key").select("typed_name", "name").distinct()
+    pairs = unknown.select("typed_name", F.explode(_typed_keys(F.col("typed_name"), max_distance)).alias("key")).join(keyed.hint("merge"), "key").select("typed_name", "name").distinct()
     near = pairs.withColumn("distance", F.levenshtein("typed_name", "name", max_distance)).filter("distance >= 0")
     best = near.groupBy("typed_name").agg(F.min("distance").alias("distance"))
-    meant = near.join(best, ["typed_name", "distance"]).join(records, "name")
+    meant = near.join(best, ["typed_name", "distance"]).join(records.hint("merge"), "name")
     return meant.join(unknown, "typed_name").select("typed_name", "customer_id", "customer_name", "distance", "n_receipts")

@@ -52,3 +52,11 @@ def test_suggestions_equal_a_full_comparison(spark, edits):
     got = misspelt_customer_names(spark.createDataFrame([(n,) for n in typed], "customer_name string"), spark.createDataFrame(records, "customer_id string, customer_name string"), edits)
     assert {tuple(r) for r in got.collect()} == want
     assert len({w[0] for w in want}) > 20 and any(len(w[0]) > 40 for w in want)
+
+
+def test_shortened_forms_are_never_broadcast(spark, capsys):
+    receipts = spark.createDataFrame([("Ana Gp",)], "customer_name string")
+    records = spark.createDataFrame([("1", "Ana Go")], "customer_id string, customer_name string")
+    misspelt_customer_names(receipts, records).explain()
+    forms = [line for line in capsys.readouterr().out.splitlines() if "Join [key" in line]
+    assert len(forms) == 2 and all("SortMergeJoin" in line for line in forms)
