@@ -3,9 +3,10 @@
 E-mail addresses, IP addresses, payment cards and phone numbers in their usual forms always count. Beside
 them, generous patterns propose spans that may overlap: any long group of digits, and addresses spelled out to
 fool robots. Gradient-boosted trees judge these by their format and the words around them. They learn from the
-corpus itself, without labels: its phone numbers and addresses rewritten without `+` and `@` are true examples, its numbers that
+whole corpus, without labels: its phone numbers and addresses rewritten without `+` and `@` are true examples, its numbers that
 cannot be dialled false ones. A few made-up examples of both kinds are always there. What may be either teaches nothing. The
-threshold is precise on examples set aside. All of it is column expressions and Spark's own trees.
+threshold is precise on examples set aside. Examples that look the same to the trees are counted, not repeated, so learning
+takes no longer on a large corpus. All of it is column expressions and Spark's own trees.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ BASE = KINDS[:4]
 NEEDS = {"email": "@", "phone": "+", "spelled": "at"}
 CONTEXT = 24
 MATCH = "struct<kind: string, i: int, match: string, gap: int, before: string, after: string>"
-#: Examples from the corpus that the trees learn from, at most; a fifth of all set the threshold.
-SAMPLE = 20_000
+#: Examples from the corpus for each made-up one, at most; where there are more, the made-up ones weigh more.
+CORPUS_SHARE = 30
 PRECISION = 0.95
 
 DATED = "^(19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|^[0-9]{1,2}[-./][0-9]{1,2}[-./](19|20)[0-9]{2}"
@@ -129,34 +130,43 @@ def candidate_spans(df: DataFrame, key: str, text: str) -> DataFrame:
     return placed.withColumn("covers", over)
 
 
-def _described(spans: DataFrame) -> DataFrame:
-    """Spans with the vector that the trees see."""
-    numbered = spans.withColumn("digits", F.regexp_replace("match", "[^0-9]", "")).select("*", *[F.expr(f"double(if(kind = 'number', {e}, 0))").alias(f"f_{n}") for n, e in FEATURES.items()])
-    return VectorAssembler(inputCols=[f"f_{n}" for n in FEATURES], outputCol="features").transform(numbered)
+def _measured(spans: DataFrame) -> DataFrame:
+    """Spans with the figures that the trees judge them by."""
+    return spans.withColumn("digits", F.regexp_replace("match", "[^0-9]", "")).select("*", *[F.expr(f"double(if(kind = 'number', {e}, 0))").alias(f"f_{n}") for n, e in FEATURES.items()])
+
+
+def _as_vectors(measured: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=[f"f_{n}" for n in FEATURES], outputCol="features").transform(measured)
 
 
 def examples(spans: DataFrame) -> DataFrame:
-    """What the trees learn from: `features`, `label`, and a fixed number `at` that deals the examples out."""
+    """What the trees learn from: one row for all examples with the same figures and `label`, and their number `n`.
+
+    A fifth of the examples is for the `test` that sets the threshold.
+    """
     true = [spans.where(F.col("kind") == k).select(F.lit(to).alias("kind"), F.explode(F.expr(REWRITTEN[k])).alias("match"), "before", "after", F.lit(1.0).alias("label")) for k, to in (("phone", "number"), ("email", "spelled"))]
     false = spans.where(f"not base and not covers and {NO_PHONE}").select("kind", "match", "before", "after", F.lit(0.0).alias("label"))
-    at = F.xxhash64("match", "before", "after").alias("at")
-    found = true[0].union(true[1]).union(false).select("*", at).orderBy("at").limit(SAMPLE)
-    return _described(found.union(lookup(spans.sparkSession, made_up_examples(), EXAMPLE).select("*", at))).select("features", "label", "at")
+    made_up = lookup(spans.sparkSession, made_up_examples(), EXAMPLE).withColumn("made_up", F.lit(True))
+    found = true[0].union(true[1]).union(false).withColumn("made_up", F.lit(False)).union(made_up)
+    test = F.pmod(F.xxhash64("match", "before", "after"), F.lit(5)) == 0
+    return _measured(found).groupBy(*[f"f_{n}" for n in FEATURES], "label", "made_up", test.alias("test")).agg(F.count("*").alias("n"))
 
 
 def accept_candidates(spans: DataFrame) -> DataFrame:
     """The proposed spans beside the fixed forms that the trees accept."""
-    sample = stored(examples(spans), "privacy-examples")
-    test = F.pmod("at", F.lit(5)) == 0
-    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(sample.where(~test))
+    counted = stored(examples(spans), "privacy-examples")
+    total = counted.agg(F.sum(F.when(F.col("made_up"), F.col("n"))).alias("made_up"), F.sum("n").alias("all")).first()
+    more = max(1.0, (total["all"] - total.made_up) / (CORPUS_SHARE * total.made_up))
+    weighed = _as_vectors(counted).select("features", "label", "test", (F.col("n") * F.when(F.col("made_up"), more).otherwise(1.0)).alias("weight"))
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1, weightCol="weight").fit(weighed.where("not test"))
     chance = F.round(vector_to_array("probability")[1], 2)
-    bins = model.transform(sample.where(test)).groupBy(chance.alias("p")).agg(F.sum("label").alias("true"), F.count("*").alias("n")).orderBy(F.desc("p")).collect()
-    threshold, true, n = 2.0, 0.0, 0
+    bins = model.transform(weighed.where("test")).groupBy(chance.alias("p")).agg(F.sum(F.col("label") * F.col("weight")).alias("true"), F.sum("weight").alias("n")).orderBy(F.desc("p")).collect()
+    threshold, true, n = 2.0, 0.0, 0.0
     for b in bins:
         true, n = true + b["true"], n + b.n
         threshold = b.p if true >= PRECISION * n else threshold
     proposed = spans.where(f"kind is not null and not base and not covers and not ({NO_PHONE})")
-    return model.transform(_described(proposed)).where(chance >= F.lit(max(threshold, 0.5))).select(*spans.columns)
+    return model.transform(_as_vectors(_measured(proposed))).where(chance >= F.lit(max(threshold, 0.5))).select(*spans.columns)
 
 
 def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
