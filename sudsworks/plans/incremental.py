@@ -10,6 +10,9 @@ greatest export file, and overwrites those partitions. It takes three steps:
 
 A merge stopped in the first step has changed nothing; one stopped later is finished, from what the
 first step wrote, before the next begins. Each step can run again without harm.
+
+Rows are dealt out by their key before they are sorted to find the latest. Else Spark would sort each input file's rows as
+well, and a task's memory would grow with the files.
 """
 
 from __future__ import annotations
@@ -72,7 +75,7 @@ class UpsertTable:
         if parts:
             if stored is not None:
                 both = stored.filter(F.col("part").isin(parts)).unionByName(new)
-                new_rows = cleaning.keep_latest(both, self.key, [F.col("export_file").desc()])
+                new_rows = cleaning.keep_latest(both.repartition(self.key), self.key, [F.col("export_file").desc()])
             else:
                 new_rows = new
             # a row that is not live stands in each partition, so that one left empty is overwritten as well
@@ -103,7 +106,7 @@ class UpsertTable:
 
 def clean_receipt_batch(raw: DataFrame) -> DataFrame:
     """Clean receipt lines as the full load does, keeping the winning export file."""
-    lines = cleaning.latest_receipt_lines(cleaning.count_items(cleaning.drop_cancelled(raw)))
+    lines = cleaning.latest_receipt_lines(cleaning.count_items(cleaning.drop_cancelled(raw)).repartition("receipt_number"))
     return cleaning.type_receipt_lines(lines, extra=["export_file"])
 
 
@@ -132,7 +135,7 @@ def merge_customer_exports(spark: SparkSession, data_dir: str, store: str | None
     path = store or merged_folder(spark, "customers", data_dir)
     table = UpsertTable(spark, path, "customer_id", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_PARTS)))
     raw = table.unmerged(read_customer_exports(spark, data_dir))
-    clean = cleaning.clean_customers(raw, extra=["export_file"])
+    clean = cleaning.clean_customers(raw.repartition("customer_id"), extra=["export_file"])
     table.merge(clean, raw)
     stored = table.table()
     return (clean.limit(0) if stored is None else stored).select(*cleaning.CUSTOMER_COLUMNS)

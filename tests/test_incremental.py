@@ -102,3 +102,9 @@ def test_stream_fails_on_a_bad_line(spark, small_dir):
     except Exception:
         failed = True
     assert failed
+
+
+def test_merges_sort_only_what_was_dealt_out(spark, small_dir, capsys):
+    incremental.clean_receipt_batch(read_pos_receipts(spark, small_dir)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan.split("Exchange")[1]
