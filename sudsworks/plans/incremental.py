@@ -11,8 +11,9 @@ greatest export file, and overwrites those partitions. It takes three steps:
 A merge stopped in the first step has changed nothing; one stopped later is finished, from what the
 first step wrote, before the next begins. Each step can run again without harm.
 
-Rows are dealt out by their key before they are sorted to find the latest. Else Spark would sort each input file's rows as
-well, and a task's memory would grow with the files.
+New rows are dealt out by their key before they are sorted to find the latest. Else Spark would sort each input file's rows as
+well, and a task's memory would grow with the files. Of the stored rows only the keys are dealt out, to find those that new rows
+replace; the rest of a touched partition is copied as it lies.
 """
 
 from __future__ import annotations
@@ -30,6 +31,15 @@ from sudsworks.plans.warehouse import merged_folder
 from sudsworks.sources import read_customer_exports, read_pos_receipts
 
 CUSTOMER_PARTS = 16
+#: So many keys, some tens of MB, may be copied to every executor.
+FEW_KEYS = 1_000_000
+ROWS_PER_TASK = 250_000
+
+
+def _one_of(name: str, values: set) -> Column:
+    """Whether the column is one of ``values``, NULL included."""
+    found = F.col(name).isin([v for v in values if v is not None])
+    return F.coalesce(found, F.lit(None in values))
 
 
 class UpsertTable:
@@ -66,27 +76,44 @@ class UpsertTable:
     def merge(self, rows: DataFrame, files: DataFrame) -> None:
         """Upsert ``rows`` (one for each key, with their ``export_file``); ``files`` lists the export files they come from."""
         self.finish()
-        new = rows.withColumn("part", self.part).persist()
-        touched, stored = new.select("part"), self.table()
-        if stored is not None:
-            # a receipt whose date was corrected may leave another partition
-            touched = touched.union(stored.select(self.key, "part").join(new.select(self.key), self.key, "left_semi").select("part"))
-        parts = [r.part for r in touched.distinct().collect()]  # months of trading, or hash values
+        new, stored = rows.withColumn("part", self.part).persist(), self.table()
+        counts = {r.part: r["count"] for r in new.groupBy("part").count().collect()}  # months of trading, or hash values
+        parts = set(counts)
         if parts:
+            # each task writes a file to each partition, so few tasks take the new rows
+            new_rows = content = new.coalesce(-(-sum(counts.values()) // ROWS_PER_TASK))
             if stored is not None:
-                both = stored.filter(F.col("part").isin(parts)).unionByName(new)
-                new_rows = cleaning.keep_latest(both.repartition(self.key), self.key, [F.col("export_file").desc()])
-            else:
-                new_rows = new
+                met = self._met(stored, new).persist()
+                # a receipt whose date was corrected may leave another partition
+                met_in = met.groupBy("part").agg(F.count_if("newer").alias("replaced"), F.count_if(~F.col("newer")).alias("outdated")).collect()
+                parts |= {r.part for r in met_in if r.replaced}
+                kept = self._without(stored.filter(_one_of("part", parts)), met.filter("newer"), sum(r.replaced for r in met_in))
+                content = kept.unionByName(self._without(new_rows, met.filter("not newer"), sum(r.outdated for r in met_in)))
             # a row that is not live stands in each partition, so that one left empty is overwritten as well
-            marks = self.spark.createDataFrame([(p,) for p in parts], new.select("part").schema)
-            marked = new_rows.withColumn("live", F.lit(True)).unionByName(marks.withColumn("live", F.lit(False)), allowMissingColumns=True)
-            marked.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/pending")
+            marks = self.spark.createDataFrame([(p,) for p in parts], new.select("part").schema).coalesce(1)
+            marked = content.withColumn("live", F.lit(True)).unionByName(marks.withColumn("live", F.lit(False)), allowMissingColumns=True)
+            marked.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/pending")
+            if stored is not None:
+                met.unpersist()
         batch = files.select("export_file").distinct().withColumn("batch", F.lit(uuid.uuid4().hex)).withColumn("changes", F.lit(bool(parts)))
         batch.write.mode("overwrite").parquet(f"{self.path}/pending_files")
         new.unpersist()
         self.finish()
 
+    def _met(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The keys that are both stored and new, the partition they are stored in, and whether the new row is the ``newer`` one."""
+        file = F.coalesce("export_file", F.lit(""))
+        old = stored.select(F.col(self.key).alias("met"), "part", file.alias("old_file"))
+        come = new.select(F.col(self.key).alias("come"), file.alias("new_file"))
+        return old.join(come, F.col("met").eqNullSafe(F.col("come"))).select("met", "part", (F.col("new_file") >= F.col("old_file")).alias("newer"))
+
+    def _without(self, rows: DataFrame, met: DataFrame, count: int) -> DataFrame:
+        """``rows`` without the ``count`` keys in ``met``. Up to ``FEW_KEYS`` go to the rows, which then stay where they are."""
+        if not count:
+            return rows
+        keys = met.select("met")
+        return rows.join(F.broadcast(keys) if count <= FEW_KEYS else keys, F.col(self.key).eqNullSafe(F.col("met")), "left_anti")
+
     def finish(self) -> None:
         """Overwrite the partitions of a merge that is prepared but not listed yet, if there is one."""
         batch, done = self._read("pending_files"), self._read("merged_files")
@@ -100,7 +127,7 @@ class UpsertTable:
             marks, rows = pending.filter("not live").select("part", "live"), pending.filter("live").drop("live")
             for name, derive in self.tables.items():
                 marked = derive(rows).withColumn("live", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-                marked.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{self.path}/{name}")
+                marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{self.path}/{name}")
         batch.select("batch", "export_file").write.mode("append").parquet(f"{self.path}/merged_files")
 
 

@@ -59,7 +59,12 @@ class ReceiptIngest:
         })
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:
-        """``foreachBatch`` body: merge the lines of one micro-batch."""
+        """``foreachBatch`` body: merge the lines of one micro-batch.
+
+        Streams plan their queries without adaptive execution. The union makes this one of the session's own, so that
+        the number of tasks and files follows from the size of the batch.
+        """
+        batch = self.spark.createDataFrame([], batch.schema).union(batch)
         self.receipts.merge(clean_receipt_batch(batch), batch)
 
     def start(self, landing_dir: str, files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:

@@ -108,3 +108,18 @@ def test_merges_sort_only_what_was_dealt_out(spark, small_dir, capsys):
     incremental.clean_receipt_batch(read_pos_receipts(spark, small_dir)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Sort" in plan and "Sort" not in plan.split("Exchange")[1]
+
+
+def test_merges_copy_stored_rows_without_dealing_them_out(spark, small_dir, tmp_path, monkeypatch):
+    early, store = early_exports(spark, small_dir, tmp_path), f"{tmp_path}/store"
+    incremental.merge_receipt_exports(spark, early, store)
+    write, plans = DataFrameWriter.parquet, {}
+
+    def notes_plan(self, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[1]] = self._df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", notes_plan)
+    monkeypatch.setattr(incremental, "FEW_KEYS", 0)  # replaced keys are joined, not copied, here
+    assert same_rows(incremental.merge_receipt_exports(spark, small_dir, store), clean_receipts(spark, small_dir))
+    assert "Rebalance" not in plans["pending"] + plans["rows"]
