@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sudsworks.schemas import POS_RECEIPTS
 from sudsworks.streaming import OverdueMachines, QuarterHourSales, UnstartedLaundry
-from sudsworks.streaming.machines import MESSAGE
+from sudsworks.streaming.machines import MESSAGE, OpenRuns
 from test_shops import CYCLE
 
 NEVER = "2060-01-01 12:00"
@@ -78,6 +80,17 @@ def test_overdue_runs_are_reported_once(spark, tmp_path, size):
     assert got == {11: ("D01", "09:00"), 3: ("W01", "10:30"), 4: ("W01", "12:00")} and job.reported().count() == 3
 
 
+def test_open_runs_take_messages_by_the_frame():
+    runs, handle = Mock(), Mock(listTimers=lambda: [])
+    runs.exists.return_value, runs.get.return_value = True, [(1, 0), (2, 0)]
+    handle.getListState.return_value = runs
+    machine = OpenRuns(limit=10)
+    machine.init(handle)
+    frames = [pd.DataFrame(rows, columns=["cycle_id", "at", "starts"]) for rows in ([(4, 25, True), (3, 12, True)], [(1, 10, False), (3, 22, False)])]
+    assert [f.to_dict("records") for f in machine.handleInputRows((7, "W01"), iter(frames), None)] == [[{"cycle_id": 2, "store_id": 7, "machine_code": "W01", "begun": 0}]]
+    runs.put.assert_called_once_with([(4, 25)])
+
+
 @pytest.mark.parametrize("size", [1, 100])
 def test_sales_without_a_machine_start(spark, tmp_path, size):
     sold = "2026-01-05 10:00"
