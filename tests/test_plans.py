@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from sudsworks.operators import customers, revenue
+from sudsworks.functions.items import ITEM_LABELS, first_item_count
+from sudsworks.operators import cleaning, customers, revenue
 from sudsworks.plans import receipts as receipt_jobs
 from sudsworks.plans.common import clean_receipts
+from sudsworks.sources import read_pos_receipts
 
 
 def plan_of(df) -> str:
@@ -81,3 +84,17 @@ def test_lost_plus_kept_equals_previous_active(spark, odd_dir):
             active.filter(F.col("month") == prev).select("customer_name").withColumnRenamed("customer_name", "n"),
             F.col("customer_name").eqNullSafe(F.col("n")), "left_semi").count()
         assert churn[cur].lost_customers + kept == sizes[prev]
+
+
+def test_item_counts_are_short_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    cleaning.count_items(read_pos_receipts(spark, small_dir)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_first_item_counts(spark):
+    # made-up notes: the first label counts, with the one digit before it, else the first one that has a digit
+    notes = {"1 x TITAN Wash, 2 x Wash": 1, "2 x Wash, 1 x TITAN Wash": 2, "12 x Wash": 2, "a x Wash, 3 x Wash": 3, " x Wash": 0, "4 x Hand Wash": 0,
+             "\u0663 x Wash, 5 x Wash": 5, "": 0, None: 0}
+    rows = spark.createDataFrame([(n,) for n in notes], "note string").select("note", first_item_count(F.col("note"), ITEM_LABELS["n_wash"]).alias("n"))
+    assert {r.note: r.n for r in rows.collect()} == notes
