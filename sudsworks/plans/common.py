@@ -12,8 +12,14 @@ from sudsworks.sources import (
 )
 
 
+class SettledFolder(str):
+    """A data folder that holds clean receipts in place of the raw lines, for a run of many reports."""
+
+
 def clean_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean receipts: one typed row per receipt, as the load job writes them."""
+    if isinstance(data_dir, SettledFolder):
+        return spark.read.parquet(f"{data_dir}/clean_receipts.parquet")
     return cleaning.clean_receipts(read_pos_receipts(spark, data_dir))
 
 

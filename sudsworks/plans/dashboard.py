@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sudsworks.operators import cleaning
 from sudsworks.plans import customers, expenses, receipts, revenue
+from sudsworks.plans.common import SettledFolder, clean_receipts
 from sudsworks.plans.warehouse import new_run_folder, publish_tables, remove_folder
-from sudsworks.sources import read_customer_exports, read_expense_sheets, read_pos_receipts
+from sudsworks.sources import read_customer_exports, read_expense_sheets
 
 REPORTS = (
     receipts.overview_counts, expenses.lifetime_net, expenses.balance_sheet, customers.client_directory,
@@ -19,18 +19,26 @@ REPORTS = (
 )
 
 
-def settled_inputs(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the raw lines that count: the latest of each receipt that is not cancelled, and all customer and ledger lines.
+#: What the reports read of the clean receipts. Other columns are not computed, so a bad value there fails no report.
+RECEIPT_COLUMNS = (
+    "timestamp", "receipt_id", "gross_sales", "discounts", "customer_name",
+    "n_fold", "n_detergent", "n_fabcon", "n_bleach", "is_titan", "is_full_load",
+)
+
+
+def settled_inputs(spark: SparkSession, data_dir: str) -> SettledFolder:
+    """A new folder with the clean receipts and all customer and ledger lines.
 
-    Reports give the same from it as from ``data_dir``, with fewer lines to read, and exports that arrive meanwhile do not reach them.
+    Reports give the same from it as from ``data_dir``. The receipts are cleaned once, not for each report, and exports
+    that arrive meanwhile do not reach them.
     """
-    folder = new_run_folder(spark, "dashboard-inputs")
-    lines = {
-        "pos_receipts": cleaning.latest_receipt_lines(cleaning.drop_cancelled(read_pos_receipts(spark, data_dir))),
+    folder = SettledFolder(new_run_folder(spark, "dashboard-inputs"))
+    inputs = {
+        "clean_receipts": clean_receipts(spark, data_dir).select(*RECEIPT_COLUMNS),
         "customer_exports": read_customer_exports(spark, data_dir),
         "expense_sheets": read_expense_sheets(spark, data_dir),
     }
-    for name, df in lines.items():
+    for name, df in inputs.items():
         df.write.parquet(f"{folder}/{name}.parquet")
     return folder
 

@@ -126,3 +126,16 @@ def test_dashboard_tables_equal_their_reports(spark, small_dir, tmp_path, monkey
     with pytest.raises(PySparkException):
         dashboard.publish_dashboard_tables(spark, small_dir, str(tmp_path))
     assert spark.table("sales_totals").inputFiles() == before
+
+
+def test_dashboard_reports_share_one_cleaning(spark, small_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def totals(session, folder):
+        report = dashboard.revenue.sales_totals(session, folder)
+        plans.append(report._jdf.queryExecution().optimizedPlan().toString())
+        return report
+
+    monkeypatch.setattr(dashboard, "REPORTS", (totals,))
+    dashboard.publish_dashboard_tables(spark, small_dir, str(tmp_path))
+    assert "gross_sales" in plans[0] and "date_text" not in plans[0] and "Window" not in plans[0]
