@@ -26,17 +26,32 @@ TOTAL = "decimal(28,2)"
 PROMO_CYCLE = 10
 
 
-def customer_visits(receipts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sums, bounds and days of each customer's receipts; such rows can be added up further."""
-    return receipts.groupBy(*by, "customer_name").agg(
+def visit_sums() -> list[Column]:
+    """Sums and bounds of a customer's receipts."""
+    return [
         sum_or_zero(F.col("gross_sales"), TOTAL).alias("total_spent"),
         sum_or_zero(F.col("discounts"), TOTAL).alias("total_discount"),
         sum_or_zero(F.col("n_fold"), "bigint").alias("total_loads"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.min("timestamp").alias("first_visit"),
         F.max("timestamp").alias("last_visit"),
-        F.collect_set(F.to_date("timestamp")).alias("visits"),
-    )
+    ]
+
+
+def customer_visits(receipts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sums, bounds and days of each customer's receipts; such rows can be added up further."""
+    return receipts.groupBy(*by, "customer_name").agg(*visit_sums(), F.collect_set(F.to_date("timestamp")).alias("visits"))
+
+
+def monthly_visits(receipts: DataFrame, month: str) -> DataFrame:
+    """The ``customer_visits`` of each month, where the column ``month`` holds the first day of the receipt's month.
+
+    A group's days are the bits of one number until all are known, which takes far less work than a set of dates.
+    """
+    day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("timestamp"))
+    sums = receipts.groupBy(month, "customer_name").agg(*visit_sums(), F.coalesce(F.bit_or(day), F.lit(0).cast("bigint")).alias("_days"))
+    days = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda d: F.getbit("_days", d) == 1)
+    return sums.withColumn("visits", F.transform(days, lambda d: F.date_add(F.col(month), d - 1))).drop("_days")
 
 
 def add_up_visits(parts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sudsworks.functions import count_distinct_with_null
 from sudsworks.operators import cleaning
-from sudsworks.operators.customers import add_up_visits, customer_visits, described_profiles
+from sudsworks.operators.customers import add_up_visits, described_profiles, monthly_visits
 from sudsworks.plans.incremental import clean_receipt_batch, receipts_table
 from sudsworks.schemas import POS_RECEIPTS
 
@@ -55,7 +55,7 @@ class ReceiptIngest:
         self.spark, self.state_dir = spark, state_dir.rstrip("/")
         self.receipts = receipts_table(spark, f"{self.state_dir}/receipts", {
             "store_days": lambda rows: store_daily_revenue(rows, by=["part"]),
-            "customer_months": lambda rows: customer_visits(rows, by=["part"]),
+            "customer_months": lambda rows: monthly_visits(rows, month="part"),
         })
 
     def upsert(self, batch: DataFrame, epoch: int) -> None:

@@ -123,3 +123,23 @@ def test_merges_copy_stored_rows_without_dealing_them_out(spark, small_dir, tmp_
     monkeypatch.setattr(incremental, "FEW_KEYS", 0)  # replaced keys are joined, not copied, here
     assert same_rows(incremental.merge_receipt_exports(spark, small_dir, store), clean_receipts(spark, small_dir))
     assert "Rebalance" not in plans["pending"] + plans["rows"]
+
+
+def test_merges_prepare_only_new_rows(spark, small_dir, tmp_path):
+    early, store = early_exports(spark, small_dir, tmp_path), f"{tmp_path}/store"
+    incremental.merge_receipt_exports(spark, early, store)
+    incremental.merge_receipt_exports(spark, small_dir, store)
+    late = read_pos_receipts(spark, small_dir).filter("exported_at >= '2026-01-01'")
+    assert spark.read.parquet(f"{store}/pending").count() == cleaning.clean_receipts(late).count()
+
+
+def test_items_are_counted_after_lines_are_dealt_out(spark, small_dir, capsys):
+    incremental.clean_receipt_batch(read_pos_receipts(spark, small_dir)).explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "TITAN" in after and "TITAN" not in before
+
+
+def test_store_of_an_earlier_version_is_refused(spark, small_dir, tmp_path):
+    spark.createDataFrame([("made-up", "a")], "batch string, export_file string").write.parquet(f"{tmp_path}/merged_files")
+    with pytest.raises(ValueError, match="earlier version"):
+        incremental.merge_receipt_exports(spark, small_dir, str(tmp_path))
