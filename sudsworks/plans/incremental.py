@@ -95,7 +95,7 @@ class UpsertTable:
     def merge(self, rows: DataFrame, files: DataFrame) -> None:
         """Upsert ``rows`` (one for each key, with their ``export_file``); ``files`` lists the export files they come from."""
         self.finish()
-        batch = files.select("export_file").distinct().withColumn("batch", F.lit(uuid.uuid4().hex)).persist()
+        batch = files.select("export_file").distinct().coalesce(1).withColumn("batch", F.lit(uuid.uuid4().hex)).persist()
         if not batch.isEmpty():
             new = rows.withColumn("part", self.part)
             new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(f"{self.path}/pending")
